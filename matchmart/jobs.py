@@ -15,8 +15,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.operators import match_landing
-from matchmart.plans import models
+from matchmart.operators import document_landing, match_landing, quality
+from matchmart.plans import events, models, results
 from matchmart.session import scratch_dir
 from matchmart.sources.tables import read_table
 
@@ -82,3 +82,227 @@ def home_away_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.mart_preview(home_away_splits(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- quality
+
+
+def _models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """All five models over the landed raw table, as lazy DataFrames."""
+    stg = stg_matches(spark, tables_dir)
+    teams = models.dim_teams(stg)
+    fact = models.fct_matches(stg, teams)
+    sides = models.team_matches(fact)
+    return {
+        "stg_matches": stg,
+        "dim_teams": teams,
+        "fct_matches": fact,
+        "team_form": models.team_form(sides),
+        "home_away_splits": models.home_away_splits(sides),
+    }
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.null_counts(_models(spark, tables_dir))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_values(_models(spark, tables_dir))
+
+
+def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unaccepted_values(stg_matches(spark, tables_dir), "result", ("H", "D", "A"))
+
+
+def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    built = _models(spark, tables_dir)
+    return quality.orphans(
+        built["fct_matches"], ["home_team_id", "away_team_id"], built["dim_teams"], "team_id", "match_id"
+    )
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quality_report(_models(spark, tables_dir))
+
+
+def source_freshness(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return quality.freshness(raw_matches(spark, tables_dir), now)
+
+
+def freshness_by_division(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return quality.freshness_by(raw_matches(spark, tables_dir), now, "div")
+
+
+# ---------------------------------------------------------------- result analyses
+
+
+def _sides_with_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.team_matches(fct_matches(spark, tables_dir), keep=["division", "source_season"])
+
+
+def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.league_table(_sides_with_season(spark, tables_dir))
+
+
+def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.head_to_head(team_matches(spark, tables_dir))
+
+
+def referee_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.referee_summary(stg_matches(spark, tables_dir))
+
+
+def team_discipline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.team_discipline(stg_matches(spark, tables_dir))
+
+
+def shooting_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.shooting_efficiency(fct_matches(spark, tables_dir))
+
+
+def halftime_fulltime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.halftime_fulltime(stg_matches(spark, tables_dir))
+
+
+def division_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.division_season_summary(fct_matches(spark, tables_dir))
+
+
+def team_season_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.team_season_splits(_sides_with_season(spark, tables_dir))
+
+
+def unbeaten_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.unbeaten_runs(team_form(spark, tables_dir))
+
+
+def team_form_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return results.team_form_as_of(team_form(spark, tables_dir), as_of)
+
+
+def cumulative_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.cumulative_points(_sides_with_season(spark, tables_dir))
+
+
+def team_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stg = stg_matches(spark, tables_dir)
+    return results.team_name_variants(models.dim_teams(stg), stg)
+
+
+def suspicious_match_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.suspicious_match_dates(raw_matches(spark, tables_dir))
+
+
+def result_goal_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.result_goal_mismatches(stg_matches(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- JSON feed
+
+
+def landed_match_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match documents a landing of every delivery keeps (document as VARIANT)."""
+    return document_landing.land_match_documents(read_table(spark, tables_dir, "match_documents"))
+
+
+def landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events a landing of every delivered event file keeps (document as VARIANT)."""
+    return document_landing.land_events(read_table(spark, tables_dir, "event_documents"))
+
+
+def land_match_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every delivered match document into a new table; return it with text documents."""
+    table = document_landing.match_documents_table(scratch_dir(spark, "match_documents"))
+    document_landing.land_match_documents_into(spark, read_table(spark, tables_dir, "match_documents"), table)
+    return events.documents_as_text(table.read(spark), "match_doc")
+
+
+def land_event_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every delivered event file into a new table; return it with text documents."""
+    table = document_landing.events_table(scratch_dir(spark, "events"))
+    document_landing.land_events_into(spark, read_table(spark, tables_dir, "event_documents"), table)
+    return events.documents_as_text(table.read(spark), "event_doc")
+
+
+def event_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return document_landing.event_load_audit(read_table(spark, tables_dir, "event_documents"))
+
+
+def pending_event_matches(
+    spark: SparkSession, tables_dir: str, at: dt.datetime = DEFAULT_PENDING_AT
+) -> DataFrame:
+    return document_landing.pending_event_matches(
+        read_table(spark, tables_dir, "match_documents"),
+        read_table(spark, tables_dir, "event_documents"),
+        at,
+    )
+
+
+def match_document_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.match_document_fields(landed_match_documents(spark, tables_dir))
+
+
+def event_document_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.event_document_fields(landed_events(spark, tables_dir))
+
+
+def match_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.match_event_counts(landed_events(spark, tables_dir))
+
+
+def possession_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.possession_share(landed_events(spark, tables_dir))
+
+
+def shot_freeze_frame_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.shot_freeze_frame_players(landed_events(spark, tables_dir))
+
+
+def starting_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.starting_lineups(landed_events(spark, tables_dir))
+
+
+def event_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.event_delivery_lag(landed_match_documents(spark, tables_dir), landed_events(spark, tables_dir))
+
+
+def xg_differential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.xg_differential(
+        landed_match_documents(spark, tables_dir), landed_events(spark, tables_dir)
+    ).drop("match_date")
+
+
+def team_rolling_xg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.team_rolling_xg(landed_match_documents(spark, tables_dir), landed_events(spark, tables_dir))
+
+
+def player_shot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.player_shot_summary(landed_events(spark, tables_dir))
+
+
+def pass_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.pass_completion(landed_events(spark, tables_dir))
+
+
+def score_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.score_reconciliation(landed_match_documents(spark, tables_dir), landed_events(spark, tables_dir))
+
+
+def incomplete_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.incomplete_event_files(landed_events(spark, tables_dir))
+
+
+def competition_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.competition_coverage(
+        read_table(spark, tables_dir, "competition_seasons"),
+        landed_match_documents(spark, tables_dir),
+        landed_events(spark, tables_dir),
+    )
+
+
+def goals_by_minute_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.goals_by_minute_band(landed_events(spark, tables_dir))
+
+
+def document_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.document_teams(landed_match_documents(spark, tables_dir))
