@@ -16,15 +16,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.operators import document_landing, match_landing, quality
-from matchmart.plans import events, models, results
+from matchmart.plans import events, models, refresh, results
 from matchmart.session import scratch_dir
+from matchmart.sources import season_files
 from matchmart.sources.tables import read_table
 
-# Default clock for freshness and the gated refresh, and default date for
-# as-of form: just after the last delivery of the feeds.
+# Default clock for freshness and the gated refresh (just after the last
+# delivery of the result feed), default date for as-of form, and default clock
+# for pending event files (early in the JSON feed, while files are missing).
 DEFAULT_NOW = dt.datetime(2026, 2, 1, 0, 0, 0)
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
-DEFAULT_PENDING_AT = dt.datetime(2020, 1, 1, 0, 0, 0)
+DEFAULT_PENDING_AT = dt.datetime(2015, 12, 1, 0, 0, 0)
 
 
 # ---------------------------------------------------------------- landing
@@ -306,3 +308,45 @@ def goals_by_minute_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.document_teams(landed_match_documents(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- season files
+
+
+def scan_season_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw season CSV files parsed by their own headers into the 24 kept cells."""
+    files = read_table(spark, tables_dir, "season_files").select("file_id", "path", "content")
+    return season_files.parse_season_files(files)
+
+
+# ---------------------------------------------------------------- publishing and the full run
+
+
+def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the result lines, publish all five models and report their row counts."""
+    warehouse = refresh.Warehouse(scratch_dir(spark, "warehouse"))
+    table = warehouse.raw_matches()
+    match_landing.land_into(spark, read_table(spark, tables_dir, "match_rows"), table)
+    built = refresh.build_marts(spark, table.read(spark), warehouse)
+    return refresh.model_counts(built)
+
+
+def gated_refresh(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The full run's stage report (the run's failure is reported, not raised, here)."""
+    warehouse = refresh.Warehouse(scratch_dir(spark, "warehouse"))
+    return refresh.gated_refresh(
+        spark, read_table(spark, tables_dir, "match_rows"), warehouse, now, raise_on_error=False
+    )
+
+
+# An analyst's preview of the splits mart over the published tables.
+PREVIEW_SQL = "select * from home_away_splits order by team asc nulls last, venue asc nulls last limit 10"
+
+
+def adhoc_mart_sql(spark: SparkSession, tables_dir: str, sql: str = PREVIEW_SQL) -> DataFrame:
+    """Publish the models, then run an analyst's SQL over them."""
+    warehouse = refresh.Warehouse(scratch_dir(spark, "warehouse"))
+    table = warehouse.raw_matches()
+    match_landing.land_into(spark, read_table(spark, tables_dir, "match_rows"), table)
+    refresh.build_marts(spark, table.read(spark), warehouse)
+    return refresh.run_sql(spark, warehouse, sql)

@@ -129,37 +129,51 @@ def raw_matches_table(path: str) -> LandingTable:
     )
 
 
-def land_into(spark: SparkSession, lines: DataFrame, table: LandingTable) -> DataFrame:
+def land_into(
+    spark: SparkSession,
+    lines: DataFrame,
+    table: LandingTable,
+    order: Sequence[str] = LINE_ARRIVAL_ORDER,
+    audit_by: Sequence[str] = DELIVERY,
+) -> DataFrame:
     """Run one landing of delivered ``lines`` into ``table``; returns the load audit.
 
-    The table is created if absent and its keys are read once.  Lines and
-    their land/skip decision are checkpointed to the shared checkpoint folder
-    before the append, so the audit reports what this run inserted rather than
-    re-evaluating the anti-join against the grown table.
+    ``order`` is the arrival order and identifies a line (for season files:
+    drop time, path, file and record number).  The table is created if absent
+    and its keys are read once.  Lines and their land/skip decision are
+    checkpointed to the shared checkpoint folder before the append, so the
+    audit reports what this run inserted rather than re-evaluating the anti
+    join against the grown table.
     """
     checkpoint_root(spark)
     table.ensure(spark)
     landed = table.read(spark)
-    fetched = lines.where(has_division())
-    winners = (
-        unseen(first_arrivals(fetched, FIXTURE_KEY, LINE_ARRIVAL_ORDER), landed, FIXTURE_KEY)
-        .select(*DELIVERY, "line_no", F.lit(True).alias("_lands"))
-    )
+    winners = landing_lines(lines, landed, order).select(*order, F.lit(True).alias("_lands"))
     decided = (
-        lines.join(winners, on=[*DELIVERY, "line_no"], how="left")
+        lines.join(winners, on=list(order), how="left")
         .withColumn("_lands", F.coalesce("_lands", F.lit(False)))
         .checkpoint(eager=True)
     )
     table.append(as_raw_rows(decided.where("_lands")))
-    return (
-        decided.groupBy(*DELIVERY)
-        .agg(
-            F.count_if(has_division()).cast("bigint").alias("fetched"),
-            F.count_if("_lands").cast("bigint").alias("inserted"),
-        )
+    return decided.groupBy(*audit_by).agg(
+        F.count_if(has_division()).cast("bigint").alias("fetched"),
+        F.count_if("_lands").cast("bigint").alias("inserted"),
     )
 
 
+# Arrival order of parsed season-file records: drop time, path, then the file
+# (its id, or its full location when read from a folder) and record number.
+SEASON_RECORD_ORDER = ["delivered_at", "path", "file_id", "record_no"]
+SEASON_FOLDER_ORDER = ["delivered_at", "path", "file_path", "record_no"]
+
+
+def land_season_records(
+    records: DataFrame, landed: DataFrame | None = None, order: Sequence[str] = SEASON_RECORD_ORDER
+) -> DataFrame:
+    """The raw rows a landing of parsed season-file records appends on top of ``landed``."""
+    return as_raw_rows(landing_lines(records, landed, order))
+
+
 # Reference SQL (DuckDB dialect) for the landed raw table over ``match_rows``:
 # the first line per full key in arrival order, every NULL-key line, and the
 # delivery time as load time.  Tests compare ``land_result_lines`` with it.

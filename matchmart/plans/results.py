@@ -9,8 +9,6 @@ aggregated groups.
 from __future__ import annotations
 
 import datetime as dt
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -250,16 +248,25 @@ def cumulative_points(sides: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf(T.StringType())
-def normal_team_name(names: pd.Series) -> pd.Series:
+def _normal_name_udf():
     """NFC composition, surrounding white space removed, full case folding.
 
     Spark has no Unicode normalization function, so this small vectorised
-    helper runs on the distinct names only.
+    helper runs on the distinct names only.  It is built inside a function so
+    that it ships to the executors by value.
     """
-    return names.map(
-        lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().casefold()
-    )
+
+    def normalise(names: pd.Series) -> pd.Series:
+        import unicodedata as _ud
+
+        return names.map(lambda s: None if s is None else _ud.normalize("NFC", s).strip().casefold())
+
+    return F.pandas_udf(normalise, T.StringType())
+
+
+def normal_team_name(name: F.Column) -> F.Column:
+    """The normal form of a team name (see ``team_name_variants``)."""
+    return _normal_name_udf()(name)
 
 
 def team_name_variants(teams: DataFrame, stg: DataFrame) -> DataFrame:

@@ -50,3 +50,38 @@ EVENT_DOCS_SCHEMA = T.StructType(
     ]
 )
 EVENT_DOCS_KEY = ["match_id", "event_id"]
+
+# Delivered CSV result lines as the feed hands them over: provenance, season,
+# the 24 kept cells.  Streams read drops of such rows with this schema.
+DELIVERED_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("row_id", T.LongType(), True),
+        T.StructField("source_file", T.StringType(), True),
+        T.StructField("line_no", T.IntegerType(), True),
+        T.StructField("delivered_at", T.TimestampType(), True),
+        T.StructField("source_season", T.StringType(), True),
+    ]
+    + [T.StructField(c, T.StringType(), True) for c in RAW_CELLS]
+)
+
+# Delivered JSON match documents, one row per array element delivered.
+DELIVERED_MATCH_DOCS_SCHEMA = T.StructType(
+    [
+        T.StructField("match_id", T.LongType(), True),
+        T.StructField("competition_id", T.LongType(), True),
+        T.StructField("season_id", T.LongType(), True),
+        T.StructField("source_file", T.StringType(), True),
+        T.StructField("delivered_at", T.TimestampType(), True),
+        T.StructField("match_json", T.StringType(), True),
+    ]
+)
+
+# Delivered JSON events, one row per array element of a match's event file.
+DELIVERED_EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("match_id", T.LongType(), True),
+        T.StructField("source_file", T.StringType(), True),
+        T.StructField("delivered_at", T.TimestampType(), True),
+        T.StructField("event_json", T.StringType(), True),
+    ]
+)
