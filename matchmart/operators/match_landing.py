@@ -135,19 +135,25 @@ def land_into(
     table: LandingTable,
     order: Sequence[str] = LINE_ARRIVAL_ORDER,
     audit_by: Sequence[str] = DELIVERY,
-) -> DataFrame:
+    audit: bool = True,
+) -> DataFrame | None:
     """Run one landing of delivered ``lines`` into ``table``; returns the load audit.
 
     ``order`` is the arrival order and identifies a line (for season files:
     drop time, path, file and record number).  The table is created if absent
-    and its keys are read once.  Lines and their land/skip decision are
-    checkpointed to the shared checkpoint folder before the append, so the
-    audit reports what this run inserted rather than re-evaluating the anti
-    join against the grown table.
+    and its keys are read once, when the append is planned.
+
+    With ``audit`` the lines and their land/skip decision are first
+    checkpointed to the shared checkpoint folder, so the audit reports what
+    this run inserted rather than re-evaluating the anti join against the
+    grown table.  Without it the landing is a single append job.
     """
     checkpoint_root(spark)
     table.ensure(spark)
     landed = table.read(spark)
+    if not audit:
+        table.append(as_raw_rows(landing_lines(lines, landed, order)))
+        return None
     winners = landing_lines(lines, landed, order).select(*order, F.lit(True).alias("_lands"))
     decided = (
         lines.join(winners, on=list(order), how="left")

@@ -182,7 +182,11 @@ def unbeaten_runs(form: DataFrame) -> DataFrame:
     ordered = form.where(F.col("team").isNotNull()).select(
         "team", "match_date", "match_id", "opponent", "goals_for", "goals_against", "points"
     )
-    by_team = Window.partitionBy("team").orderBy(*form_order())
+    by_team = (
+        Window.partitionBy("team")
+        .orderBy(*form_order())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     unbeaten = F.col("points") > 0
     winning = F.col("points") == 3
     marked = ordered.select(
@@ -431,24 +435,20 @@ from team_matches group by team, venue, source_season
 UNBEATEN_RUNS_SQL = """
 with ordered as (
   select team, points,
-         row_number() over w as pos,
-         row_number() over (partition by team, points > 0 order by match_date asc nulls last,
-              match_id asc nulls last, opponent asc nulls last, goals_for asc nulls last,
-              goals_against asc nulls last, points asc nulls last) as pos_u,
-         row_number() over (partition by team, points = 3 order by match_date asc nulls last,
-              match_id asc nulls last, opponent asc nulls last, goals_for asc nulls last,
-              goals_against asc nulls last, points asc nulls last) as pos_w
+         sum(case when points > 0 then 0 else 1 end) over w as breaks_unbeaten,
+         sum(case when points = 3 then 0 else 1 end) over w as breaks_winning
   from team_form where team is not null
   window w as (partition by team order by match_date asc nulls last, match_id asc nulls last,
                opponent asc nulls last, goals_for asc nulls last,
-               goals_against asc nulls last, points asc nulls last)
+               goals_against asc nulls last, points asc nulls last
+               rows between unbounded preceding and current row)
 ), u as (
   select team, max(n) as longest_unbeaten from (
-    select team, pos - pos_u as g, count(*) as n from ordered where points > 0 group by all)
+    select team, breaks_unbeaten, count(*) as n from ordered where points > 0 group by all)
   group by team
 ), wn as (
   select team, max(n) as longest_winning from (
-    select team, pos - pos_w as g, count(*) as n from ordered where points = 3 group by all)
+    select team, breaks_winning, count(*) as n from ordered where points = 3 group by all)
   group by team
 )
 select t.team, count(*) as matches,
