@@ -55,6 +55,10 @@ def _close(a, b, rel=1e-9):
     return a == b
 
 
+def _sort_key(row):
+    return tuple((x[0], str(x[1:])) for x in row)
+
+
 def rows_equal(spark_rows, duck_rows, ordered: bool = False):
     """Multiset equality of two row lists, numbers within 1e-9 relative."""
     left = [tuple(_norm(v) for v in r) for r in spark_rows]
@@ -62,9 +66,8 @@ def rows_equal(spark_rows, duck_rows, ordered: bool = False):
     if len(left) != len(right):
         return False, f"row counts differ: spark {len(left)} vs sql {len(right)}"
     if not ordered:
-        key = lambda r: tuple((x[0], str(x[1:])) for x in r)
-        left.sort(key=key)
-        right.sort(key=key)
+        left.sort(key=_sort_key)
+        right.sort(key=_sort_key)
     for i, (a, b) in enumerate(zip(left, right)):
         if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
             return False, f"row {i} differs: spark {a} vs sql {b}"
