@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions.documents import as_text, elements, field, has_field
+from matchmart.operators import sequences
 
 SHOT, PASS, STARTING_XI, HALF_END = "Shot", "Pass", "Starting XI", "Half End"
 GOAL = "Goal"
@@ -208,22 +209,24 @@ def xg_differential(docs: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def team_rolling_xg(docs: DataFrame, events: DataFrame, matches: int = 5) -> DataFrame:
-    """Rolling xg for and against over each team's current and previous matches."""
-    xg = xg_differential(docs, events)
-    w = (
-        Window.partitionBy("team_id")
-        .orderBy(F.col("match_date").asc_nulls_last(), F.col("match_id"))
-        .rowsBetween(-(matches - 1), 0)
-    )
-    return xg.select(
-        "team_id",
-        "match_id",
-        "match_date",
-        "xg_for",
-        "xg_against",
-        F.sum("xg_for").over(w).alias(f"xg_for_last_{matches}"),
-        F.sum("xg_against").over(w).alias(f"xg_against_last_{matches}"),
+def team_rolling_xg(
+    docs: DataFrame, events: DataFrame, matches: int = 5, max_group_rows: int | None = None
+) -> DataFrame:
+    """Rolling xg for and against over each team's current and previous matches.
+
+    One window per team when every team fits one task; otherwise the
+    week-chunked trailing sums, so the club in a large share of matches is
+    spread over many tasks.
+    """
+    xg = xg_differential(docs, events).select("team_id", "match_id", "match_date", "xg_for", "xg_against")
+    order = [F.col("match_date").asc_nulls_last(), F.col("match_id").asc_nulls_last()]
+    names = (f"xg_for_last_{matches}", f"xg_against_last_{matches}")
+    if sequences.fits_one_task(xg, ["team_id"], max_group_rows):
+        w = Window.partitionBy("team_id").orderBy(*order).rowsBetween(-(matches - 1), 0)
+        return xg.select("*", F.sum("xg_for").over(w).alias(names[0]), F.sum("xg_against").over(w).alias(names[1]))
+    return sequences.trailing_sums(
+        xg, ["team_id"], order, sequences.week_of("match_date"),
+        {names[0]: "xg_for", names[1]: "xg_against"}, matches,
     )
 
 
