@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.functions.documents import parse_document, required_field
@@ -135,13 +135,22 @@ def events_table(path: str) -> LandingTable:
     return LandingTable(path, EVENT_DOCS_SCHEMA, EVENT_DOCS_KEY, EVENT_DOCS_SCHEMA.fieldNames(), "events")
 
 
+def _append_counted(table: LandingTable, rows: DataFrame, partition_by: list[str] | None = None) -> int:
+    """Append ``rows`` and return how many were written, observed during the write itself."""
+    landed = Observation("landed")
+    table.append(rows.observe(landed, F.count(F.lit(1)).alias("rows")), partition_by=partition_by or ())
+    return int(landed.get["rows"])
+
+
 def land_match_documents_into(spark: SparkSession, documents: DataFrame, table: LandingTable) -> int:
-    """Append unseen match documents to ``table``; returns the number inserted."""
+    """Append unseen match documents to ``table``; returns the number inserted.
+
+    The table's match ids are read once, when the append is planned, and the
+    count is observed on the append job, so the landing is a single job.
+    """
     checkpoint_root(spark)
     table.ensure(spark)
-    new = land_match_documents(documents, table.read(spark)).checkpoint(eager=True)
-    table.append(new)
-    return new.count()
+    return _append_counted(table, land_match_documents(documents, table.read(spark)))
 
 
 def land_events_into(spark: SparkSession, events: DataFrame, table: LandingTable) -> int:
@@ -153,9 +162,7 @@ def land_events_into(spark: SparkSession, events: DataFrame, table: LandingTable
     """
     checkpoint_root(spark)
     table.ensure(spark)
-    new = land_events(events, table.read(spark)).checkpoint(eager=True)
-    table.append(new, partition_by=["match_id"])
-    return new.count()
+    return _append_counted(table, land_events(events, table.read(spark)), partition_by=["match_id"])
 
 
 # Reference SQL (DuckDB dialect) for the landed documents and events over the

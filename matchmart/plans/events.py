@@ -221,7 +221,9 @@ def team_rolling_xg(
     xg = xg_differential(docs, events).select("team_id", "match_id", "match_date", "xg_for", "xg_against")
     order = [F.col("match_date").asc_nulls_last(), F.col("match_id").asc_nulls_last()]
     names = (f"xg_for_last_{matches}", f"xg_against_last_{matches}")
-    if sequences.fits_one_task(xg, ["team_id"], max_group_rows):
+    # A team has at most one row per landed match document it appears in, so
+    # the documents alone bound the group sizes without touching the events.
+    if sequences.fits_one_task(_match_sides(docs), ["team_id"], max_group_rows):
         w = Window.partitionBy("team_id").orderBy(*order).rowsBetween(-(matches - 1), 0)
         return xg.select("*", F.sum("xg_for").over(w).alias(names[0]), F.sum("xg_against").over(w).alias(names[1]))
     return sequences.trailing_sums(
