@@ -19,6 +19,9 @@ from matchmart.functions.documents import elements, parse_document, required_fie
 from matchmart.session import configure
 
 MATCH_FILE = r"matches/(\d+)/(\d+)\.json$"
+
+# The JSON feed's default selection: competition 37, season 4.
+DEFAULT_COMPETITION_SEASONS = [(37, 4)]
 EVENT_FILE = r"events/(\d+)\.json$"
 
 
@@ -40,14 +43,18 @@ def _elements(files: DataFrame) -> DataFrame:
 
 
 def read_match_document_files(
-    spark: SparkSession, root: str, competition_seasons: Iterable[tuple[int, int]], deliveries: str = "*"
+    spark: SparkSession,
+    root: str,
+    competition_seasons: Iterable[tuple[int, int]] | None = None,
+    deliveries: str = "*",
 ) -> DataFrame:
     """One row per match document in the requested competition seasons' files.
 
     ``deliveries`` is the glob of delivery folders below ``root`` (every
     delivery by default); a requested file missing from all of them fails.
     """
-    paths = [f"{root.rstrip('/')}/{deliveries}/matches/{c}/{s}.json" for c, s in competition_seasons]
+    wanted = DEFAULT_COMPETITION_SEASONS if competition_seasons is None else competition_seasons
+    paths = [f"{root.rstrip('/')}/{deliveries}/matches/{c}/{s}.json" for c, s in wanted]
     docs = _elements(_read_whole(spark, paths))
     return docs.select(
         required_field("doc", "$.match_id", "bigint", "match_id").alias("match_id"),
