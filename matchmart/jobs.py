@@ -350,3 +350,11 @@ def adhoc_mart_sql(spark: SparkSession, tables_dir: str, sql: str = PREVIEW_SQL)
     match_landing.land_into(spark, read_table(spark, tables_dir, "match_rows"), table)
     refresh.build_marts(spark, table.read(spark), warehouse)
     return refresh.run_sql(spark, warehouse, sql)
+
+
+def referee_home_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.referee_home_bias(stg_matches(spark, tables_dir))
+
+
+def late_fixture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.late_fixture_report(raw_matches(spark, tables_dir))

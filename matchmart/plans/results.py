@@ -532,3 +532,107 @@ where home_goals is not null and away_goals is not null
   and result is distinct from (case when home_goals > away_goals then 'H'
                                     when home_goals = away_goals then 'D' else 'A' end)
 """
+
+
+def referee_home_bias(stg: DataFrame) -> DataFrame:
+    """Per referee, division and season: home win share and cards per side, next to
+    the division season's own shares, to spot officials who lean one way.
+
+    Two partial-then-final aggregates (referee level and division-season
+    level) meet in one join on (division, source_season), whose right side has
+    one row per division season.
+    """
+    zero = F.lit(0)
+
+    def tallies(df: DataFrame, by: list[str]) -> DataFrame:
+        return df.groupBy(*by).agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.count_if(F.col("result") == "H").alias("_home_wins"),
+            F.sum(F.coalesce("home_yellow_cards", zero)).alias("_home_yellows"),
+            F.sum(F.coalesce("away_yellow_cards", zero)).alias("_away_yellows"),
+        )
+
+    per_referee = tallies(stg.where(F.col("referee").isNotNull()), ["referee", "division", "source_season"])
+    per_league = tallies(stg, ["division", "source_season"]).select(
+        "division",
+        "source_season",
+        (F.col("_home_wins") / F.col("matches").cast("double")).alias("division_home_win_share"),
+    )
+    n = F.col("matches").cast("double")
+    return per_referee.join(per_league, ["division", "source_season"], "left").select(
+        "referee",
+        "division",
+        "source_season",
+        "matches",
+        (F.col("_home_wins") / n).alias("home_win_share"),
+        "division_home_win_share",
+        (F.col("_home_yellows") / n).alias("home_yellows_per_match"),
+        (F.col("_away_yellows") / n).alias("away_yellows_per_match"),
+    )
+
+
+def late_fixture_report(raw: DataFrame) -> DataFrame:
+    """Per load time of the raw table: fixtures landed, and how many of them were
+    played before the previous load — late results the feed re-sent or added.
+
+    The window orders one row per load time (a small aggregate), not the rows.
+    """
+    staged = raw.select("ingested_at", day_first_date("date").alias("match_date"))
+    loads = staged.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("fixtures"))
+    previous = loads.select(
+        "ingested_at",
+        F.lag("ingested_at").over(Window.orderBy("ingested_at")).alias("previous_load"),
+    )
+    late = (
+        staged.join(previous, "ingested_at")
+        .groupBy("ingested_at")
+        .agg(
+            F.count_if(
+                F.col("previous_load").isNotNull()
+                & (F.col("match_date").cast("timestamp") < F.col("previous_load"))
+            ).alias("late_fixtures"),
+            F.max("previous_load").alias("previous_load"),
+        )
+    )
+    return loads.join(late, "ingested_at").select(
+        F.col("ingested_at").alias("loaded_at"),
+        "previous_load",
+        "fixtures",
+        F.col("late_fixtures").cast("bigint").alias("late_fixtures"),
+    )
+
+
+REFEREE_HOME_BIAS_SQL = """
+with r as (
+  select referee, division, source_season, count(*) as matches,
+         count(*) filter (where result = 'H') as hw,
+         sum(coalesce(home_yellow_cards, 0)) as hy, sum(coalesce(away_yellow_cards, 0)) as ay
+  from stg_matches where referee is not null group by all
+), l as (
+  select division, source_season,
+         (count(*) filter (where result = 'H')) / count(*) as division_home_win_share
+  from stg_matches group by all
+)
+select r.referee, r.division, r.source_season, r.matches, r.hw / r.matches as home_win_share,
+       l.division_home_win_share, r.hy / r.matches as home_yellows_per_match,
+       r.ay / r.matches as away_yellows_per_match
+from r left join l on r.division is not distinct from l.division
+                  and r.source_season is not distinct from l.source_season
+"""
+
+LATE_FIXTURE_REPORT_SQL = """
+with s as (
+  select ingested_at,
+         case when nullif(date, '') is not null then make_date(
+           cast(split_part(date, '/', 3) as int), cast(split_part(date, '/', 2) as int),
+           cast(split_part(date, '/', 1) as int)) end as match_date
+  from raw_matches
+), loads as (
+  select ingested_at, count(*) as fixtures, lag(ingested_at) over (order by ingested_at) as previous_load
+  from s group by ingested_at
+)
+select l.ingested_at as loaded_at, l.previous_load, l.fixtures,
+       (select count(*) from s where s.ingested_at = l.ingested_at and l.previous_load is not null
+          and cast(s.match_date as timestamptz) < l.previous_load) as late_fixtures
+from loads l
+"""

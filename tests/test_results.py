@@ -19,6 +19,8 @@ SQL = {
     "cumulative_points": results.CUMULATIVE_POINTS_SQL,
     "suspicious_match_dates": results.SUSPICIOUS_MATCH_DATES_SQL,
     "result_goal_mismatches": results.RESULT_GOAL_MISMATCHES_SQL,
+    "referee_home_bias": results.REFEREE_HOME_BIAS_SQL,
+    "late_fixture_report": results.LATE_FIXTURE_REPORT_SQL,
 }
 
 
