@@ -136,6 +136,7 @@ def land_into(
     order: Sequence[str] = LINE_ARRIVAL_ORDER,
     audit_by: Sequence[str] = DELIVERY,
     audit: bool = True,
+    stamp: Column | None = None,
 ) -> DataFrame | None:
     """Run one landing of delivered ``lines`` into ``table``; returns the load audit.
 
@@ -147,12 +148,16 @@ def land_into(
     checkpointed to the shared checkpoint folder, so the audit reports what
     this run inserted rather than re-evaluating the anti join against the
     grown table.  Without it the landing is a single append job.
+
+    ``stamp`` sets the load time of the landed rows (for example
+    ``F.current_timestamp()`` or an injected clock); by default it is each
+    line's delivery time.
     """
     checkpoint_root(spark)
     table.ensure(spark)
     landed = table.read(spark)
     if not audit:
-        table.append(as_raw_rows(landing_lines(lines, landed, order)))
+        table.append(as_raw_rows(landing_lines(lines, landed, order), stamp))
         return None
     winners = landing_lines(lines, landed, order).select(*order, F.lit(True).alias("_lands"))
     decided = (
@@ -160,7 +165,7 @@ def land_into(
         .withColumn("_lands", F.coalesce("_lands", F.lit(False)))
         .checkpoint(eager=True)
     )
-    table.append(as_raw_rows(decided.where("_lands")))
+    table.append(as_raw_rows(decided.where("_lands"), stamp))
     return decided.groupBy(*audit_by).agg(
         F.count_if(has_division()).cast("bigint").alias("fetched"),
         F.count_if("_lands").cast("bigint").alias("inserted"),

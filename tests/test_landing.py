@@ -83,3 +83,14 @@ def test_ignored_corrections_match_sql(spark, odd):
     got = jobs.ignored_corrections(spark, odd)
     assert got.count() > 0
     assert_matches_sql(got, duck(odd), match_landing.IGNORED_CORRECTIONS_SQL)
+
+
+def test_injected_load_time(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    clock = dt.datetime(2030, 1, 1, 12, 0)
+    table = match_landing.raw_matches_table(scratch("raw"))
+    match_landing.land_into(spark, result_lines(spark, [_line()]), table, stamp=F.lit(clock))
+    assert [r.ingested_at for r in table.read(spark).collect()] == [clock]
