@@ -84,12 +84,13 @@ def event_rows(events: DataFrame) -> DataFrame:
 def land_events(events: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Events that a landing on top of ``landed`` inserts.
 
-    The chosen deliveries join back on ``(match_id, delivered_at)``; the join's
-    build side is one row per match.  Repeated event ids within the delivery
-    keep the smallest document text.
+    The delivered rows are first cut to each new match's earliest delivery
+    (a left semi join whose build side has one row per match), and only those
+    are parsed, so skipped deliveries cost no JSON parsing.  Repeated event
+    ids within the delivery keep the smallest document text.
     """
-    chosen = event_rows(events).join(first_deliveries(events, landed), EVENT_DELIVERY, "left_semi")
-    once = first_arrivals(chosen, EVENT_DOCS_KEY, ["event_json"])
+    chosen = events.join(first_deliveries(events, landed), EVENT_DELIVERY, "left_semi")
+    once = first_arrivals(event_rows(chosen), EVENT_DOCS_KEY, ["event_json"])
     return once.select(
         "match_id",
         "event_id",
