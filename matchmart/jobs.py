@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchmart.operators import document_landing, match_landing, quality
 from matchmart.plans import events, models, refresh, results
@@ -179,7 +180,12 @@ def unbeaten_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def team_form_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return results.team_form_as_of(team_form(spark, tables_dir), as_of)
+    """Form as of a date.  A form frame only looks back, and undated matches
+    sort last, so the form of matches up to ``as_of`` is computed from those
+    matches alone: the later ones never enter the window."""
+    sides = team_matches(spark, tables_dir)
+    dated = sides.where(F.col("match_date") <= F.lit(as_of))
+    return results.team_form_as_of(models.team_form(dated), as_of)
 
 
 def cumulative_points(spark: SparkSession, tables_dir: str) -> DataFrame:
