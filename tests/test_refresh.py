@@ -52,3 +52,36 @@ def test_newest_committed_version_is_read(spark, scratch):
     os.makedirs(os.path.join(unfinished, "v99999999999999999999-unfinished"))
     assert [r.x for r in warehouse.table(spark, "t").collect()] == [2]
     assert len([n for n in os.listdir(unfinished) if n.startswith("v")]) == 3
+
+
+def test_later_loads_merge_without_a_rebuild(spark, scratch, monkeypatch):
+    from matchmart.operators import match_landing
+    from matchmart.plans import models
+
+    later = dt.datetime(2025, 8, 11, 6, 0)
+    first = _lines(spark)
+    second = result_lines(spark, [
+        dict(div="E0", date="20/08/2022", hometeam="Ash", awayteam="Cedar", fthg="", ftag="", ftr="D",
+             delivered_at=later, line_no=1),
+        dict(div="E0", date="27/08/2022", hometeam=None, awayteam="Ash", ftr="H", delivered_at=later, line_no=2),
+    ])
+    warehouse = refresh.Warehouse(scratch("warehouse"))
+    table = warehouse.raw_matches()
+    match_landing.land_into(spark, first, table, audit=False)
+    assert refresh.rebuild_if_changed(spark, warehouse)
+    match_landing.land_into(spark, second, table, audit=False)
+
+    def no_rebuild(*args, **kwargs):
+        raise AssertionError("full rebuild used")
+
+    monkeypatch.setattr(refresh, "build_marts", no_rebuild)
+    assert refresh.rebuild_if_changed(spark, warehouse, merge_from_rows=0)
+    assert not refresh.rebuild_if_changed(spark, warehouse, merge_from_rows=0)
+
+    raw = table.read(spark)
+    stg = models.stg_matches(raw)
+    sides = models.team_matches(models.fct_matches(stg, models.dim_teams(stg)))
+    for name, expected in [("home_away_splits", models.home_away_splits(sides)), ("team_form", models.team_form(sides)),
+                           ("dim_teams", models.dim_teams(stg))]:
+        got = sorted(map(tuple, warehouse.table(spark, name).collect()), key=str)
+        assert got == sorted(map(tuple, expected.collect()), key=str), name
