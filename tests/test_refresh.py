@@ -85,3 +85,13 @@ def test_later_loads_merge_without_a_rebuild(spark, scratch, monkeypatch):
                            ("dim_teams", models.dim_teams(stg))]:
         got = sorted(map(tuple, warehouse.table(spark, name).collect()), key=str)
         assert got == sorted(map(tuple, expected.collect()), key=str), name
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):
+    from matchmart.__main__ import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "team_form" in listed and "league_table" in listed and "raw_matches" in listed
+    assert main(["job", "halftime_fulltime", "--tables", sf001]) == 0
+    assert "result_ht" in capsys.readouterr().out
