@@ -5,8 +5,8 @@
 shared checkpoint root (see ``matchmart.session``) and return the table they
 wrote; the others return a lazy DataFrame.
 
-Jobs with a parameter (a clock or a date) take it as a keyword with a fixed
-default that lies just after the feeds' delivery window.
+Jobs with a parameter (a clock or a date) take it as a keyword whose default
+is one of the constants below.
 """
 
 from __future__ import annotations
