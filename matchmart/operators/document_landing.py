@@ -86,10 +86,13 @@ def land_events(events: DataFrame, landed: DataFrame | None = None) -> DataFrame
 
     The delivered rows are first cut to each new match's earliest delivery
     (a left semi join whose build side has one row per match), and only those
-    are parsed, so skipped deliveries cost no JSON parsing.  Repeated event
-    ids within the delivery keep the smallest document text.
+    are parsed, so skipped deliveries cost no JSON parsing.  They are then
+    hash-partitioned by match once: that partitioning already serves the
+    per-event deduplication (its key starts with the match), and it keeps each
+    match's events in one task, so one file and one commit hold a match whole.
+    Repeated event ids within the delivery keep the smallest document text.
     """
-    chosen = events.join(first_deliveries(events, landed), EVENT_DELIVERY, "left_semi")
+    chosen = events.join(first_deliveries(events, landed), EVENT_DELIVERY, "left_semi").repartition("match_id")
     once = first_arrivals(event_rows(chosen), EVENT_DOCS_KEY, ["event_json"])
     return once.select(
         "match_id",
@@ -157,13 +160,13 @@ def land_match_documents_into(spark: SparkSession, documents: DataFrame, table:
 def land_events_into(spark: SparkSession, events: DataFrame, table: LandingTable) -> int:
     """Append the events of matches not loaded yet; returns the number inserted.
 
-    The loaded match ids are read once, before anything is written.  Rows are
-    repartitioned by match so each match's events are written by one task and
-    a match is never half landed by this job's commit.
+    The loaded match ids are read once, before anything is written.  The
+    landed rows come partitioned by match, so each match's events are written
+    by one task and a match is never half landed by this job's commit.
     """
     checkpoint_root(spark)
     table.ensure(spark)
-    return _append_counted(table, land_events(events, table.read(spark)), partition_by=["match_id"])
+    return _append_counted(table, land_events(events, table.read(spark)))
 
 
 # Reference SQL (DuckDB dialect) for the landed documents and events over the
