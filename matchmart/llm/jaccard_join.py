@@ -4,10 +4,11 @@ Two documents link when the sets of their word n-grams overlap enough.  The
 join finds every link between different sets without comparing all pairs:
 
 1. Documents with the same set form a class; one of them stands for all.
-2. Sets that similar must share one of the few n-grams that come first in any
-   fixed order.  Taking rare n-grams first, classes that share one of these
-   form small neighbourhoods; lines and passages that many documents carry
-   rarely bring any together.
+2. N-grams are dealt to groups by their hash, a few more groups than similar
+   sets can differ in n-grams.  So at least one group is the same in both, and
+   classes that agree in a whole group form small neighbourhoods.  Lines and
+   passages that many documents carry fill no group of theirs, so they bring
+   few together.
 3. Inside a neighbourhood each set becomes a point: its n-grams are hashed into
    groups and counted per group.  The sum of the smaller count per group bounds
    the overlap of two sets from above.  An R-tree of the points leaves out whole
@@ -24,20 +25,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.llm.components import components
-from matchmart.llm.run_counts import bins, count_runs
 from matchmart.llm.tables import free_name, stored
 from matchmart.llm.words import run_hashes, utf8, word_hashes
 
 WORDS = 5
 PERCENT = 80
 
-# Bits of the n-gram hash that index the table of frequencies.
-FREQUENCY_BITS = 18
-# Groups of n-grams, the dimensions of a point.
+# Dimensions of a point.
 GROUPS = 64
 # Points per box of the R-tree.
 LEAF = 16
@@ -54,17 +52,42 @@ def shingles(text: bytes, words: int) -> np.ndarray:
     return np.unique(run_hashes(hashes, min(words, max(len(hashes), 1))))
 
 
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    numbers = (numbers ^ (numbers >> np.uint64(31))) * np.uint64(0x9FB21C651E98DF25)
+    return numbers ^ (numbers >> np.uint64(28))
+
+
 def class_of(found: np.ndarray) -> int:
     """A 64-bit number that equal sets share and different ones do not."""
-    mixed = (found ^ (found >> np.uint64(31))) * np.uint64(0x9FB21C651E98DF25)
-    return int((mixed ^ (mixed >> np.uint64(28))).sum(dtype=np.uint64).astype(np.int64))
+    return int(_mixed(found).sum(dtype=np.uint64).astype(np.int64))
 
 
-def rarest(found: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
-    """The n-grams of which any set similar enough must contain one."""
-    needed = -(-percent * len(found) // 100)
-    order = np.lexsort((found, frequency[bins(found, FREQUENCY_BITS)]))
-    return found[order[: len(found) - needed + 1]] if len(found) else found
+def group_keys(found: np.ndarray, percent: int) -> np.ndarray:
+    """Numbers of which two similar sets have at least one in common.
+
+    Sets are sorted into size classes so wide that similar sets are in the same
+    or in neighbouring ones, and each set is dealt to the groups of its own
+    class and of the next.  A key stands for the content of one group.
+    """
+    size = len(found)
+    if not size:
+        return found
+    keys = []
+    own = int(np.log(size) / np.log(100 / percent) + 1e-9)
+    for label in (own, own + 1):
+        largest = (100 / percent) ** (label + 1)
+        differ = int(2 * largest * (100 - percent) / (100 + percent) + 1e-9)
+        groups = differ + differ // 12 + 2
+        dealt = (found % np.uint64(groups)).astype(np.int64)
+        order = np.argsort(dealt, kind="stable")
+        starts = np.flatnonzero(np.diff(dealt[order], prepend=-1))
+        content = np.add.reduceat(_mixed(found[order]), starts)
+        keys.append(_mixed(content + _mixed(dealt[order][starts].astype(np.uint64) + np.uint64(label << 32))))
+        if groups - len(starts) >= groups - differ:
+            # So many groups are empty that the equal ones may all be.  Two such
+            # sets still share one of the n-grams that come first by hash.
+            keys.append(found[: size + percent * size // -100 + 1])
+    return np.concatenate(keys)
 
 
 def boxes(points: np.ndarray) -> list[np.ndarray]:
@@ -87,73 +110,86 @@ def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     if len(sets) < 2:
         return []
     sizes = np.array([len(found) for found in sets])
-    points = np.stack([np.bincount((found % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for found in sets])
-    leaves = boxes(points)
+    groups = [np.bincount((found % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for found in sets]
+    points = np.stack(groups).astype(np.int32)
+    # The size is a dimension of the boxes too, and usually the widest.
+    leaves = boxes(np.column_stack([points, sizes]))
     corners = np.stack([points[leaf].max(axis=0) for leaf in leaves])
     smallest = np.array([sizes[leaf].min() for leaf in leaves])
+    largest = np.array([sizes[leaf].max() for leaf in leaves])
     share = percent / (100 + percent) - 1e-9  # of both sizes together that the overlap must reach
     joined = np.arange(len(sets))
     found = []
-    for one in range(len(sets)):
-        reach = np.minimum(corners, points[one]).sum(axis=1) >= share * (smallest + sizes[one])
-        if not reach.any():
+    for one, size in enumerate(sizes.tolist()):
+        near_size = np.flatnonzero((100 * smallest * percent <= 10000 * size) & (100 * largest >= percent * size))
+        bound = np.minimum(corners[near_size], points[one]).sum(axis=1)
+        reached = near_size[bound >= share * (smallest[near_size] + size)]
+        if not len(reached):
             continue
-        near = np.concatenate([leaves[leaf] for leaf in np.flatnonzero(reach)])
+        near = np.concatenate([leaves[leaf] for leaf in reached])
         near = near[(near > one) & (joined[near] != joined[one])]
         bound = np.minimum(points[near], points[one]).sum(axis=1)
-        for other in near[bound >= share * (sizes[near] + sizes[one])]:
+        for other in near[bound >= share * (sizes[near] + size)].tolist():
             if joined[other] == joined[one]:
                 continue
             common = np.count_nonzero(np.isin(sets[one], sets[other], assume_unique=True))
-            if 100 * common >= percent * (sizes[one] + sizes[other] - common):
+            if 100 * common >= percent * (size + len(sets[other]) - common):
                 joined[joined == joined[other]] = joined[one]
-                found.append((one, int(other)))
+                found.append((one, other))
     return found
 
 
-def _describe(rows: DataFrame, words: int, percent: int, frequency: np.ndarray) -> DataFrame:
-    """Per row its set's size, class and rarest n-grams; ``text`` goes."""
-    shared = rows.sparkSession.sparkContext.broadcast(frequency)
+def _describe(rows: DataFrame, words: int) -> DataFrame:
+    """Per row ``id``, ``text_hash``, its set's size ``n`` and its ``class``."""
 
-    @F.arrow_udf("struct<n:bigint, class:bigint, rare:array<bigint>>")
+    @F.arrow_udf("struct<n:bigint, class:bigint>")
     def describe(texts: pa.Array) -> pa.Array:
         sets = [shingles(text, words) for text in utf8(texts)]
-        rare = [rarest(found, shared.value, percent).view(np.int64) for found in sets]
-        return pa.StructArray.from_arrays(
-            [
-                pa.array([len(found) for found in sets], pa.int64()),
-                pa.array([class_of(found) for found in sets], pa.int64()),
-                pa.array(rare, pa.list_(pa.int64())),
-            ],
-            names=["n", "class", "rare"],
-        )
+        sizes, classes = [len(found) for found in sets], [class_of(found) for found in sets]
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(classes, pa.int64())], names=["n", "class"])
 
     return rows.select("id", F.xxhash64("text").alias("text_hash"), describe("text").alias("set")).select(
         "id", "text_hash", "set.*"
     )
 
 
-def _neighbourhoods(classes: DataFrame) -> DataFrame:
-    """``class`` and ``hood`` of classes that share one of their rarest n-grams."""
-    postings = classes.select("class", F.explode("rare").alias("gram")).repartition("gram")
-    first = postings.groupBy("gram").agg(F.min("class").alias("first"), F.max("class").alias("last"))
-    pairs = postings.join(first.where("first < last"), "gram").where("class > first").select("class", "first")
+def _neighbourhoods(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``class`` and ``hood`` of classes that agree in a whole group of n-grams."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: dict[int, np.ndarray] = {}  # a class needs its keys once
+            for text in utf8(batch.column(0)):
+                found = shingles(text, words)
+                number = class_of(found)
+                if number not in seen:
+                    seen[number] = group_keys(found, percent).view(np.int64)
+            classes = np.repeat(np.array(list(seen), np.int64), [len(own) for own in seen.values()])
+            values = np.concatenate([np.empty(0, np.int64), *seen.values()])
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(classes)], names=["key", "class"])
+
+    postings = texts.mapInArrow(keys, "key bigint, class bigint").repartition("key")
+    first = postings.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last"))
+    pairs = postings.join(first.where("first < last"), "key").where("class > first").select("class", "first")
     return components(pairs.distinct()).toDF("class", "hood")
 
 
 def _compare(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between the classes of every neighbourhood."""
-    blocks = members.groupBy("hood").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.hash("class"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    # Similar sets are in the same size class or in neighbouring ones.
+    label = F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 1e-9)
+    sized = members.withColumn("label", F.explode(F.array(label, label + 1)))
+    blocks = sized.groupBy("hood", "label").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = (
-        members.join(blocks, "hood")
-        .withColumn("own", own)
-        .withColumn("other", other)
+        sized.join(blocks, ["hood", "label"])
+        .withColumn("own", F.pmod(F.hash("class"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("own", "other"))
         .withColumn("high", F.greatest("own", "other"))
-        .select("hood", "low", "high", "class", "text")
+        .select("hood", "label", "low", "high", "class", "text")
     )
+    # The work lies in comparing, not in reading, so small partitions stay apart.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def compare(table: pa.Table) -> pa.Table:
         numbers = table["class"].to_pylist()
@@ -163,7 +199,8 @@ def _compare(members: DataFrame, words: int, percent: int) -> DataFrame:
             {"a": pa.array([numbers[a] for a, _ in pairs], pa.int64()), "b": pa.array([numbers[b] for _, b in pairs], pa.int64())}
         )
 
-    return dealt.groupBy("hood", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+    key = ["hood", "label", "low", "high"]
+    return dealt.repartition(tasks, *key).groupBy(*key).applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(
@@ -179,16 +216,15 @@ def near_duplicates(
     its name, unless it has no other.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    (frequency,) = count_runs(rows.select("text"), (words,), FREQUENCY_BITS, lower=True)
-    described = stored(_describe(rows, words, percent, frequency), "shingle-sets")
+    described = stored(_describe(rows, words), "shingle-sets")
     classes = described.where("n > 0").groupBy("class").agg(
-        F.min(F.struct("id", "text_hash")).alias("row"), F.min("id").alias("id"), F.first("rare").alias("rare")
+        F.min(F.struct("id", "text_hash")).alias("row"), F.min("id").alias("id"), F.min("n").alias("n")
     )
-    hoods = _neighbourhoods(classes.select("class", "rare"))
-    one_each = classes.select("class", "row").join(hoods, "class").select("class", "hood", "row.*")
+    hoods = _neighbourhoods(rows.select("text"), words, percent)
+    one_each = classes.select("class", "n", "row").join(hoods, "class").select("class", "n", "hood", "row.*")
     texts = rows.withColumn("text_hash", F.xxhash64("text"))
     chosen = texts["id"].eqNullSafe(one_each["id"]) & (texts["text_hash"] == one_each["text_hash"])
-    members = texts.join(one_each, chosen).select("class", "hood", "text")
+    members = texts.join(one_each, chosen).select("class", "n", "hood", "text")
     linked = components(_compare(members, words, percent)).toDF("class", "root")
     ids = classes.select("class", "id").join(linked, "class", "left").withColumn("root", F.coalesce("root", "class"))
     named = ids.groupBy("root").agg(F.min("id").alias("component_id"))

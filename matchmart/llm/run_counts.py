@@ -16,7 +16,7 @@ def bins(runs: np.ndarray, bits: int) -> np.ndarray:
     return (runs >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def count_runs(texts: DataFrame, lengths: tuple[int, ...], bits: int, lower: bool = False) -> np.ndarray:
+def count_runs(texts: DataFrame, lengths: tuple[int, ...], bits: int) -> np.ndarray:
     """Occurrences of word runs over all texts, per length and bin of their hash.
 
     ``texts`` has one string column.  Runs that share a bin are counted
@@ -28,7 +28,7 @@ def count_runs(texts: DataFrame, lengths: tuple[int, ...], bits: int, lower: boo
         counts = np.zeros((len(lengths), 1 << bits), np.int64)
         for batch in batches:
             for text in utf8(batch.column(0)):
-                hashes = word_hashes(text.lower() if lower else text)
+                hashes = word_hashes(text)
                 for row, length in enumerate(lengths):
                     np.add.at(counts[row], bins(run_hashes(hashes, length), bits), 1)
         used = np.flatnonzero(counts)
