@@ -5,8 +5,7 @@ Match documents land once per match id: the first delivered version wins
 even with a changed score — are never applied.
 
 Event files land once per match: a match lands from its earliest delivery,
-and a match with any landed event is never revisited, so a later and fuller
-file of the same match is skipped whole.  Within the landed delivery each
+and every later delivery of the same match is skipped whole, even a fuller one.  Within the landed delivery each
 event id lands once.  An event without an id fails the whole load.
 """
 
@@ -57,17 +56,19 @@ def land_match_documents(documents: DataFrame, landed: DataFrame | None = None)
 
 
 def first_deliveries(events: DataFrame, landed: DataFrame | None = None) -> DataFrame:
-    """``(match_id, delivered_at)`` of the delivery each not-yet-loaded match lands from.
+    """``(match_id, delivered_at)`` of the delivery each match lands from.
 
-    An aggregate (partial, then final) finds each match's earliest delivery; a
-    match with any landed event is removed by an anti join on the landed
-    table's distinct match ids, read once.
+    That is the delivery it already landed from, so the rest of a delivery that
+    arrives in parts still lands, and else its earliest one.  Both come from
+    aggregates with one row per match.
     """
     earliest = events.groupBy("match_id").agg(F.min("delivered_at").alias("delivered_at"))
     if landed is None:
         return earliest
-    loaded = landed.select("match_id").distinct()
-    return earliest.join(loaded, "match_id", "left_anti")
+    loaded = landed.groupBy("match_id").agg(F.min("ingested_at").alias("loaded_at"))
+    return earliest.join(loaded, "match_id", "left").select(
+        "match_id", F.coalesce("loaded_at", "delivered_at").alias("delivered_at")
+    )
 
 
 def event_rows(events: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def land_events(events: DataFrame, landed: DataFrame | None = None) -> DataFrame
     Repeated event ids within the delivery keep the smallest document text.
     """
     chosen = events.join(first_deliveries(events, landed), EVENT_DELIVERY, "left_semi").repartition("match_id")
-    once = first_arrivals(event_rows(chosen), EVENT_DOCS_KEY, ["event_json"])
+    once = unseen(first_arrivals(event_rows(chosen), EVENT_DOCS_KEY, ["event_json"]), landed, EVENT_DOCS_KEY)
     return once.select(
         "match_id",
         "event_id",
@@ -103,17 +104,21 @@ def land_events(events: DataFrame, landed: DataFrame | None = None) -> DataFrame
 
 
 def event_load_audit(events: DataFrame, landed: DataFrame | None = None) -> DataFrame:
-    """Per event-file delivery: events fetched and inserted, and whether it was skipped."""
-    fetched = event_rows(events).groupBy(*EVENT_DELIVERY).agg(
-        F.count(F.lit(1)).alias("fetched"),
-        F.count_distinct("event_id").alias("_distinct_ids"),
+    """Per event-file delivery: events fetched and inserted, and whether it was skipped.
+
+    Skipped deliveries are only counted; their documents are not read.
+    """
+    fetched = events.groupBy(*EVENT_DELIVERY).agg(F.count(F.lit(1)).alias("fetched"))
+    inserted = (
+        land_events(events, landed)
+        .groupBy("match_id", F.col("ingested_at").alias("delivered_at"))
+        .agg(F.count(F.lit(1)).alias("inserted"))
     )
-    chosen = first_deliveries(events, landed).withColumn("_lands", F.lit(True))
-    return fetched.join(chosen, EVENT_DELIVERY, "left").select(
+    return fetched.join(inserted, EVENT_DELIVERY, "left").select(
         *EVENT_DELIVERY,
         "fetched",
-        F.when(F.col("_lands"), F.col("_distinct_ids")).otherwise(F.lit(0)).cast("bigint").alias("inserted"),
-        F.col("_lands").isNull().alias("skipped"),
+        F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
+        F.col("inserted").isNull().alias("skipped"),
     )
 
 

@@ -5,7 +5,7 @@ its fixture ``(div, date, hometeam, awayteam)`` — raw text, case, spaces and
 Unicode form significant — has not landed before.  The first line in arrival
 order wins for good: a later line of the same fixture, even with a corrected
 score, is ignored.  A line with a NULL key part never conflicts and always
-lands.  The landed row keeps the 24 cells exactly as delivered, its season and
+lands, though a replay of its delivery does not land it again.  The landed row keeps the 24 cells exactly as delivered, its season and
 the delivery time as ``ingested_at``.
 """
 
@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmart.functions.keys import any_null
 from matchmart.operators.landing import LandingTable, first_arrivals, unseen
 from matchmart.session import checkpoint_root
 from matchmart.schemas import (
@@ -52,10 +53,27 @@ def landing_lines(
     lines: DataFrame,
     landed: DataFrame | None = None,
     order: Sequence[str | Column] = LINE_ARRIVAL_ORDER,
+    stamped: bool = False,
 ) -> DataFrame:
-    """Delivered lines (all columns kept) that land on top of ``landed``."""
+    """Delivered lines (all columns kept) that land on top of ``landed``.
+
+    A line with a NULL key part conflicts with no fixture, but the same line
+    delivered at the same time does not land a second time.  ``stamped`` says
+    that the load times in ``landed`` are not delivery times; such a line then
+    counts as the same whenever it was delivered.
+    """
     fetched = lines.where(has_division())
-    return unseen(first_arrivals(fetched, FIXTURE_KEY, order), landed, FIXTURE_KEY)
+    new = unseen(first_arrivals(fetched, FIXTURE_KEY, order), landed, FIXTURE_KEY)
+    if landed is None:
+        return new
+    cells = [*RAW_CELLS, "source_season"]
+    line = F.struct(*cells) if stamped else F.struct(*cells, F.col("delivered_at").cast("timestamp").alias("ingested_at"))
+    known = landed.where(any_null(*FIXTURE_KEY)).select(
+        (F.struct(*cells) if stamped else F.struct(*cells, "ingested_at")).alias("_known")
+    )
+    # Only lines with a NULL key part have a value to compare.
+    compared = new.withColumn("_line", F.when(any_null(*FIXTURE_KEY), line))
+    return compared.join(known, F.col("_line") == F.col("_known"), "left_anti").drop("_line")
 
 
 def land_result_lines(lines: DataFrame, landed: DataFrame | None = None) -> DataFrame:
@@ -135,7 +153,7 @@ def land_into(
     table: LandingTable,
     order: Sequence[str] = LINE_ARRIVAL_ORDER,
     audit_by: Sequence[str] = DELIVERY,
-    audit: bool = True,
+    audit: bool = False,
     stamp: Column | None = None,
 ) -> DataFrame | None:
     """Run one landing of delivered ``lines`` into ``table``; returns the load audit.
@@ -157,9 +175,9 @@ def land_into(
     table.ensure(spark)
     landed = table.read(spark)
     if not audit:
-        table.append(as_raw_rows(landing_lines(lines, landed, order), stamp))
+        table.append(as_raw_rows(landing_lines(lines, landed, order, stamp is not None), stamp))
         return None
-    winners = landing_lines(lines, landed, order).select(*order, F.lit(True).alias("_lands"))
+    winners = landing_lines(lines, landed, order, stamp is not None).select(*order, F.lit(True).alias("_lands"))
     decided = (
         lines.join(winners, on=list(order), how="left")
         .withColumn("_lands", F.coalesce("_lands", F.lit(False)))

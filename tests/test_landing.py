@@ -33,19 +33,24 @@ def test_first_arrival_wins_and_null_keys_always_land(spark):
 def test_rerun_inserts_nothing_and_audit_counts(spark, scratch):
     lines = result_lines(spark, [_line(line_no=1), _line(line_no=2, date="13/08/2022"), _line(line_no=3, div="")])
     table = match_landing.raw_matches_table(scratch("raw"))
-    audit1 = {(r.source_file, r.fetched, r.inserted) for r in match_landing.land_into(spark, lines, table).collect()}
-    audit2 = {(r.source_file, r.fetched, r.inserted) for r in match_landing.land_into(spark, lines, table).collect()}
+    audit1 = {(r.source_file, r.fetched, r.inserted) for r in match_landing.land_into(spark, lines, table, audit=True).collect()}
+    audit2 = {(r.source_file, r.fetched, r.inserted) for r in match_landing.land_into(spark, lines, table, audit=True).collect()}
     assert audit1 == {("2223/E0.csv", 2, 2)}
     assert audit2 == {("2223/E0.csv", 2, 0)}
     assert table.read(spark).count() == 2
 
 
-def test_null_key_rows_land_again_on_every_run(spark, scratch):
-    lines = result_lines(spark, [_line(awayteam=None)])
-    table = match_landing.raw_matches_table(scratch("raw"))
-    match_landing.land_into(spark, lines, table)
-    match_landing.land_into(spark, lines, table)
-    assert table.read(spark).count() == 2
+def test_null_key_lines_land_once_per_delivery(spark, scratch):
+    from pyspark.sql import functions as F
+
+    lines = result_lines(spark, [
+        _line(awayteam=None), _line(awayteam=None, fthg="9"), _line(awayteam=None, fthg=None, delivered_at=DELIVERY_2),
+    ])
+    for stamp in (None, F.lit(DELIVERY_2)):
+        table = match_landing.raw_matches_table(scratch("raw"))
+        for _ in range(2):
+            match_landing.land_into(spark, lines, table, stamp=stamp)
+            assert table.read(spark).count() == 3
 
 
 def test_required_columns_are_enforced(spark, scratch):

@@ -67,16 +67,16 @@ def test_later_loads_merge_without_a_rebuild(spark, scratch, monkeypatch):
     ])
     warehouse = refresh.Warehouse(scratch("warehouse"))
     table = warehouse.raw_matches()
-    match_landing.land_into(spark, first, table, audit=False)
-    assert refresh.rebuild_if_changed(spark, warehouse)
-    match_landing.land_into(spark, second, table, audit=False)
+    match_landing.land_into(spark, first, table)
+    assert refresh.update_marts(spark, warehouse)
+    match_landing.land_into(spark, second, table)
 
     def no_rebuild(*args, **kwargs):
         raise AssertionError("full rebuild used")
 
     monkeypatch.setattr(refresh, "build_marts", no_rebuild)
-    assert refresh.rebuild_if_changed(spark, warehouse, merge_from_rows=0)
-    assert not refresh.rebuild_if_changed(spark, warehouse, merge_from_rows=0)
+    assert refresh.update_marts(spark, warehouse)
+    assert not refresh.update_marts(spark, warehouse)
 
     raw = table.read(spark)
     stg = models.stg_matches(raw)
@@ -87,6 +87,35 @@ def test_later_loads_merge_without_a_rebuild(spark, scratch, monkeypatch):
         assert got == sorted(map(tuple, expected.collect()), key=str), name
 
 
+@pytest.mark.parametrize("published", range(5))
+def test_a_stopped_update_counts_nothing_twice(spark, scratch, monkeypatch, published):
+    from matchmart.operators import match_landing
+    from matchmart.plans import models
+
+    warehouse = refresh.Warehouse(scratch("warehouse"))
+    table = warehouse.raw_matches()
+    match_landing.land_into(spark, _lines(spark), table)
+    refresh.update_marts(spark, warehouse)
+    later = dict(div="E0", date="20/08/2022", hometeam="Ash", awayteam="Cedar", ftr="D",
+                 delivered_at=dt.datetime(2025, 8, 11, 6, 0))
+    match_landing.land_into(spark, result_lines(spark, [later]), table)
+    publish, left = refresh.Warehouse.publish, iter(range(published))
+
+    def stopping(*args, **kwargs):
+        if next(left, None) is None:
+            raise KeyboardInterrupt
+        return publish(*args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(refresh.Warehouse, "publish", stopping)
+        refresh.update_marts(spark, warehouse)
+    assert refresh.update_marts(spark, warehouse)
+    stg = models.stg_matches(table.read(spark))
+    sides = models.team_matches(models.fct_matches(stg, models.dim_teams(stg)))
+    for name, expected in [("home_away_splits", models.home_away_splits(sides)), ("team_form", models.team_form(sides))]:
+        assert sorted(map(tuple, warehouse.table(spark, name).collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
 def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):
     from matchmart.__main__ import main
 
