@@ -47,17 +47,22 @@ def fingerprints(texts: DataFrame, key: list[str], text: str) -> DataFrame:
     paragraphs = texts.select(*key, F.explode(F.split(F.coalesce(text, F.lit("")), "\n")).alias("paragraph"))
     words = F.filter(F.split("paragraph", r"[\x20\x09-\x0D]+"), lambda word: word != "")
     before = F.concat(F.array(F.lit("")), F.col("words"))
-    pairs = paragraphs.select(*key, "paragraph", words.alias("words")).select(
-        *key,
-        "paragraph",
-        F.posexplode_outer(F.arrays_zip(F.slice(before, 1, F.size("words")).alias("before"), F.col("words").alias("word"))),
+    # Paragraphs are hashed before their words spread over rows of their own.
+    wide = [F.xxhash64("paragraph", F.lit(100 + i)).bitwiseAND(F.lit(LOW)).alias(f"wide{i}") for i in range(WIDE)]
+    zipped = F.arrays_zip(F.slice(before, 1, F.size("words")).alias("before"), F.col("words").alias("word"))
+    pairs = (
+        paragraphs.select(*key, *wide, words.alias("words"))
+        .select(*key, *[f"wide{i}" for i in range(WIDE)], F.posexplode_outer(zipped))
     )
     # The paragraph itself counts once, with its first pair.
     first = F.coalesce("pos", F.lit(0)) == 0
-    wide = [F.when(first, F.xxhash64("paragraph", F.lit(100 + i)).bitwiseAND(F.lit(LOW))) for i in range(WIDE)]
-    there = F.col("col").isNotNull()
-    flat = pairs.select(*key, F.col("col.before").alias("before"), F.col("col.word").alias("word"), there.cast("long").alias("one"),
-                        *[column.alias(f"wide{i}") for i, column in enumerate(wide)])
+    flat = pairs.select(
+        *key,
+        F.col("col.before").alias("before"),
+        F.col("col.word").alias("word"),
+        F.col("col").isNotNull().cast("long").alias("one"),
+        *[F.when(first, F.col(f"wide{i}")).alias(f"wide{i}") for i in range(WIDE)],
+    )
     sums = [F.sum(f"wide{i}").alias(f"wide{i}") for i in range(WIDE)]
     packed = [F.when(F.col("one") == 1, column) for seed in range(HASHES) for column in _bits(seed)]
     names = [f"count{i}" for i in range(len(packed))]
