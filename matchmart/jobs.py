@@ -176,7 +176,7 @@ def team_season_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unbeaten_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return results.unbeaten_runs(team_form(spark, tables_dir))
+    return results.unbeaten_runs(team_matches(spark, tables_dir))
 
 
 def team_form_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

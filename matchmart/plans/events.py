@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions.documents import as_text, elements, field, has_field
-from matchmart.operators import sequences
 
 SHOT, PASS, STARTING_XI, HALF_END = "Shot", "Pass", "Starting XI", "Half End"
 GOAL = "Goal"
@@ -163,73 +162,73 @@ def event_delivery_lag(docs: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _team_shots(events: DataFrame) -> DataFrame:
-    return shots(events).groupBy("match_id", "team_id").agg(
-        F.sum("xg").alias("xg"),
-        F.count(F.lit(1)).alias("shots"),
-        F.count_if("is_goal").alias("goals"),
+    """One row per match with events; ``teams`` has shots, goals and xg of each of its teams.
+
+    All events count towards it, so a match without a shot has a row too and the
+    documents are parsed once.
+    """
+    e = "event_doc"
+    shot = _type(e) == SHOT
+    scored = shot & (field(e, "$.shot.outcome.name", "string") == GOAL)
+    per_team = (
+        events.select(
+            "match_id",
+            field(e, "$.team.id", "bigint").alias("team_id"),
+            shot.alias("shot"),
+            scored.alias("scored"),
+            F.when(shot, field(e, "$.shot.xg", "double")).alias("xg"),
+        )
+        .groupBy("match_id", "team_id")
+        .agg(F.sum("xg").alias("xg"), F.count_if("shot").alias("shots"), F.count_if("scored").alias("goals"))
     )
+    return per_team.groupBy("match_id").agg(F.collect_list(F.struct("team_id", "xg", "shots", "goals")).alias("teams"))
 
 
-def _match_sides(docs: DataFrame) -> DataFrame:
+def _of_team(team_id: str, value: str) -> Column:
+    """``value`` of one team in ``teams``; 0 if no event names it."""
+    found = F.get(F.filter("teams", lambda team: team.team_id == F.col(team_id)), F.lit(0))
+    return F.coalesce(found[value], F.lit(0))
+
+
+def _match_sides(docs: DataFrame, *keep: str) -> DataFrame:
     """Two rows per match document: venue, own team id and the opponent's id."""
-    f = match_document_fields(docs)
     home = F.struct(F.lit("home").alias("venue"), F.col("home_team_id").alias("team_id"),
                     F.col("away_team_id").alias("opponent_id"))
     away = F.struct(F.lit("away").alias("venue"), F.col("away_team_id").alias("team_id"),
                     F.col("home_team_id").alias("opponent_id"))
-    return f.select("match_id", "match_date", F.inline(F.array(home, away)))
+    return docs.select("match_id", "match_date", *keep, F.inline(F.array(home, away)))
 
 
 def xg_differential(docs: DataFrame, events: DataFrame) -> DataFrame:
     """Per match and side: xg for and against, shots and goals.
 
-    Shots are aggregated to one row per match and team before the joins, so
-    the joins see a handful of rows per match.
+    Events are aggregated to one row per match before they meet the documents.
     """
-    with_events = events.select("match_id").distinct()
-    sides = _match_sides(docs).join(with_events, "match_id", "left_semi")
-    team_shots = _team_shots(events)
-    own = team_shots.select("match_id", "team_id", F.col("xg").alias("xg_for"), "shots", "goals")
-    other = team_shots.select(
-        "match_id", F.col("team_id").alias("opponent_id"), F.col("xg").alias("xg_against")
-    )
-    joined = sides.join(own, ["match_id", "team_id"], "left").join(other, ["match_id", "opponent_id"], "left")
-    xg_for = F.coalesce("xg_for", F.lit(0.0))
-    xg_against = F.coalesce("xg_against", F.lit(0.0))
-    return joined.select(
+    matches = match_document_fields(docs).join(_team_shots(events), "match_id")
+    return _match_sides(matches, "teams").select(
         "match_id",
         "venue",
         "team_id",
-        xg_for.alias("xg_for"),
-        xg_against.alias("xg_against"),
-        (xg_for - xg_against).alias("xg_diff"),
-        F.coalesce("shots", F.lit(0)).cast("bigint").alias("shots"),
-        F.coalesce("goals", F.lit(0)).cast("bigint").alias("goals"),
+        _of_team("team_id", "xg").alias("xg_for"),
+        _of_team("opponent_id", "xg").alias("xg_against"),
+        (_of_team("team_id", "xg") - _of_team("opponent_id", "xg")).alias("xg_diff"),
+        _of_team("team_id", "shots").alias("shots"),
+        _of_team("team_id", "goals").alias("goals"),
         "match_date",
     )
 
 
-def team_rolling_xg(
-    docs: DataFrame, events: DataFrame, matches: int = 5, max_group_rows: int | None = None
-) -> DataFrame:
+def team_rolling_xg(docs: DataFrame, events: DataFrame, matches: int = 5) -> DataFrame:
     """Rolling xg for and against over each team's current and previous matches.
 
-    One window per team when every team fits one task; otherwise the
-    week-chunked trailing sums, so the club in a large share of matches is
-    spread over many tasks.
+    The window holds one small row per match, thousands of times fewer than
+    events, so even a team in a large share of all matches fits one task.
     """
     xg = xg_differential(docs, events).select("team_id", "match_id", "match_date", "xg_for", "xg_against")
     order = [F.col("match_date").asc_nulls_last(), F.col("match_id").asc_nulls_last()]
-    names = (f"xg_for_last_{matches}", f"xg_against_last_{matches}")
-    # A team has at most one row per landed match document it appears in, so
-    # the documents alone bound the group sizes without touching the events.
-    if sequences.fits_one_task(_match_sides(docs), ["team_id"], max_group_rows):
-        w = Window.partitionBy("team_id").orderBy(*order).rowsBetween(-(matches - 1), 0)
-        return xg.select("*", F.sum("xg_for").over(w).alias(names[0]), F.sum("xg_against").over(w).alias(names[1]))
-    return sequences.trailing_sums(
-        xg, ["team_id"], order, sequences.week_of("match_date"),
-        {names[0]: "xg_for", names[1]: "xg_against"}, matches,
-    )
+    last = Window.partitionBy("team_id").orderBy(*order).rowsBetween(-(matches - 1), 0)
+    sums = [F.sum(name).over(last).alias(f"{name}_last_{matches}") for name in ("xg_for", "xg_against")]
+    return xg.select("*", *sums)
 
 
 def player_shot_summary(events: DataFrame) -> DataFrame:
@@ -263,24 +262,14 @@ def pass_completion(events: DataFrame) -> DataFrame:
 
 def score_reconciliation(docs: DataFrame, events: DataFrame) -> DataFrame:
     """Matches whose document score differs from the goals counted in their events."""
-    fields = match_document_fields(docs).select("match_id", "home_team_id", "away_team_id", "home_score", "away_score")
-    goals = _team_shots(events).select("match_id", "team_id", "goals")
-    with_events = events.select("match_id").distinct()
-    home = goals.select("match_id", F.col("team_id").alias("home_team_id"), F.col("goals").alias("home_event_goals"))
-    away = goals.select("match_id", F.col("team_id").alias("away_team_id"), F.col("goals").alias("away_event_goals"))
-    joined = (
-        fields.join(with_events, "match_id", "left_semi")
-        .join(home, ["match_id", "home_team_id"], "left")
-        .join(away, ["match_id", "away_team_id"], "left")
-        .select(
-            "match_id",
-            "home_score",
-            "away_score",
-            F.coalesce("home_event_goals", F.lit(0)).cast("bigint").alias("home_event_goals"),
-            F.coalesce("away_event_goals", F.lit(0)).cast("bigint").alias("away_event_goals"),
-        )
+    scores = match_document_fields(docs).join(_team_shots(events), "match_id").select(
+        "match_id",
+        "home_score",
+        "away_score",
+        _of_team("home_team_id", "goals").alias("home_event_goals"),
+        _of_team("away_team_id", "goals").alias("away_event_goals"),
     )
-    return joined.where(
+    return scores.where(
         ~F.col("home_score").eqNullSafe(F.col("home_event_goals"))
         | ~F.col("away_score").eqNullSafe(F.col("away_event_goals"))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from matchmart.functions.keys import md5_key
 from matchmart.functions.parsing import day_first_date
 from matchmart.operators import sequences
-from matchmart.plans.models import form_order, venue_record
+from matchmart.plans.models import form_chunks, form_order, venue_record
 
 
 def _side_totals(sides: DataFrame, by: list[str]) -> DataFrame:
@@ -174,52 +174,32 @@ def team_season_splits(sides: DataFrame) -> DataFrame:
     return venue_record(sides, ["team", "venue", "source_season"])
 
 
-def unbeaten_runs(form: DataFrame, max_group_rows: int | None = None) -> DataFrame:
+def unbeaten_runs(sides: DataFrame) -> DataFrame:
     """Longest unbeaten and longest winning run per team, in form order.
 
     Gaps and islands: the running count of rows that break a run is constant
-    along a run, so each run is one group of a grouped count.  The running
-    counts come from one window per team, or from the week-chunked running
-    totals when a team is too large for one task.
+    along a run, so each run is one group of a grouped count.  Both kinds of
+    run are counted in one pass.
     """
-    ordered = form.where(F.col("team").isNotNull()).select(
+    ordered = sides.where(F.col("team").isNotNull()).select(
         "team", "match_date", "match_id", "opponent", "goals_for", "goals_against", "points"
     )
-    unbeaten = F.col("points") > 0
-    winning = F.col("points") == 3
-    breaks = {
-        "losses_so_far": F.when(unbeaten, 0).otherwise(1),
-        "non_wins_so_far": F.when(winning, 0).otherwise(1),
-    }
-    if sequences.fits_one_task(ordered, ["team"], max_group_rows):
-        by_team = (
-            Window.partitionBy("team")
-            .orderBy(*form_order())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        marked = ordered.select("*", *[F.sum(v).over(by_team).alias(k) for k, v in breaks.items()])
-    else:
-        marked = sequences.running_totals(
-            ordered, ["team"], form_order(), sequences.week_of("match_date"), breaks
-        )
-    runs_unbeaten = (
-        marked.where(unbeaten).groupBy("team", "losses_so_far").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("team").agg(F.max("n").alias("longest_unbeaten"))
+    unbeaten = F.coalesce(F.col("points") > 0, F.lit(False))
+    winning = F.coalesce(F.col("points") == 3, F.lit(False))
+    breaks = {"losses_so_far": (~unbeaten).cast("int"), "non_wins_so_far": (~winning).cast("int")}
+    marked = sequences.running_totals(ordered, ["team"], form_order(), form_chunks(), breaks)
+    kinds = F.array(
+        F.struct(F.lit("unbeaten").alias("kind"), F.col("losses_so_far").alias("run"), unbeaten.alias("inside")),
+        F.struct(F.lit("winning").alias("kind"), F.col("non_wins_so_far").alias("run"), winning.alias("inside")),
     )
-    runs_winning = (
-        marked.where(winning).groupBy("team", "non_wins_so_far").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("team").agg(F.max("n").alias("longest_winning"))
+    runs = marked.select("team", F.inline(kinds)).groupBy("team", "kind", "run").agg(
+        F.count(F.lit(1)).alias("matches"), F.count_if("inside").alias("length")
     )
-    played = marked.groupBy("team").agg(F.count(F.lit(1)).alias("matches"))
-    return (
-        played.join(runs_unbeaten, "team", "left")
-        .join(runs_winning, "team", "left")
-        .select(
-            "team",
-            "matches",
-            F.coalesce("longest_unbeaten", F.lit(0)).cast("bigint").alias("longest_unbeaten"),
-            F.coalesce("longest_winning", F.lit(0)).cast("bigint").alias("longest_winning"),
-        )
+    is_unbeaten = F.col("kind") == "unbeaten"
+    return runs.groupBy("team").agg(
+        F.sum(F.when(is_unbeaten, F.col("matches"))).alias("matches"),
+        F.max(F.when(is_unbeaten, F.col("length"))).alias("longest_unbeaten"),
+        F.max(F.when(~is_unbeaten, F.col("length"))).alias("longest_winning"),
     )
 
 
@@ -248,34 +228,17 @@ def _desc_form_order() -> list[F.Column]:
     return [F.col(c) for c in ("match_date", "match_id", "opponent", "goals_for", "goals_against", "points")]
 
 
-def cumulative_points(sides: DataFrame, max_group_rows: int | None = None) -> DataFrame:
-    """Running points per team within each division season, match by match.
-
-    A division season bounds a team's rows, so one window partition per
-    (division, season, team) normally suffices; larger groups use the
-    week-chunked running totals.
-    """
+def cumulative_points(sides: DataFrame) -> DataFrame:
+    """Running points per team within each division season, match by match."""
     group = ["division", "source_season", "team"]
     kept = sides.where(F.col("team").isNotNull()).select(
-        "division", "source_season", "team", "match_id", "match_date", "opponent",
-        "goals_for", "goals_against", "points",
-    )
-    if sequences.fits_one_task(kept, group, max_group_rows):
-        w = Window.partitionBy(*group).orderBy(*form_order())
-        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        counted = kept.select(
-            "*",
-            F.row_number().over(w).cast("bigint").alias("matches_so_far"),
-            F.sum("points").over(running).alias("cumulative_points"),
-        )
-    else:
-        counted = sequences.running_totals(
-            kept, group, form_order(), sequences.week_of("match_date"),
-            {"cumulative_points": "points"}, position="matches_so_far",
-        )
+        *group, "match_id", "match_date", "opponent", "goals_for", "goals_against", "points"
+    )
+    counted = sequences.running_totals(
+        kept, group, form_order(), form_chunks(), {"cumulative_points": "points"}, position="matches_so_far"
+    )
     return counted.select(
-        "division", "source_season", "team", "match_id", "match_date", "points",
-        F.col("matches_so_far").cast("bigint").alias("matches_so_far"),
+        *group, "match_id", "match_date", "points", "matches_so_far",
         F.col("cumulative_points").cast("bigint").alias("cumulative_points"),
     )
 

@@ -39,3 +39,24 @@ def test_form_as_of_matches_full_form(spark, sf001):
     assert sorted(map(tuple, jobs.team_form_as_of(spark, sf001, day).collect()), key=str) == sorted(
         map(tuple, full.collect()), key=str
     )
+
+
+def test_shot_jobs_parse_events_once(spark, sf001):
+    documents = jobs.landed_match_documents(spark, sf001)
+    parsed = documents._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+    for name in ("xg_differential", "team_rolling_xg", "score_reconciliation"):
+        plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == parsed + 1, name
+
+
+def test_ordered_reports_start_no_job(spark, sf001):
+    from matchmart.plans import models, results
+
+    sides = models.team_matches(jobs.fct_matches(spark, sf001), keep=["division", "source_season"])
+    spark.sparkContext.setJobGroup("ordered", "plans only")
+    try:
+        for report in (models.team_form, results.unbeaten_runs, results.cumulative_points):
+            assert report(sides).columns
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("ordered")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
