@@ -168,7 +168,8 @@ def _neighbourhoods(texts: DataFrame, words: int, percent: int) -> DataFrame:
             values = np.concatenate([np.empty(0, np.int64), *seen.values()])
             yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(classes)], names=["key", "class"])
 
-    postings = texts.mapInArrow(keys, "key bigint, class bigint").repartition("key")
+    # Neither column is ever NULL.  Saying so lets both uses of the postings share one shuffle.
+    postings = texts.mapInArrow(keys, "key bigint not null, class bigint not null").repartition("key")
     first = postings.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last"))
     pairs = postings.join(first.where("first < last"), "key").where("class > first").select("class", "first")
     return components(pairs.distinct()).toDF("class", "hood")
