@@ -159,11 +159,11 @@ def test_landing_dedup_is_limited_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_form_plan_has_one_window_and_no_python(spark, sf001):
+def test_form_plan_sums_in_one_window_per_block_without_python(spark, sf001):
     plan = jobs.team_form(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    sum_windows = [ln for ln in plan.splitlines() if "Window [" in ln and "sum(" in ln]
+    sum_windows = [ln for ln in plan.splitlines() if "Window [" in ln and "sum(points" in ln]
     assert len(sum_windows) == 1
-    assert "sum(points" in sum_windows[0] and "sum(goal_diff" in sum_windows[0]
+    assert "sum(goal_diff" in sum_windows[0] and "_seq_block" in sum_windows[0]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
 
