@@ -14,6 +14,7 @@ import re
 from collections import deque
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -87,10 +88,54 @@ def _region(name: str, attributes: str, parent: int) -> int:
     return 1 if parent > 0 or name in CONTENT_ELEMENTS or CONTENT_NAMES.search(names) else 0
 
 
+@dataclass(frozen=True)
+class Element:
+    """An open element; inline ones mostly take number and region from their parent."""
+
+    name: str
+    attributes: str
+    number: int
+    region: int
+
+
+class _OpenElements:
+    """The elements that are open at one place of a page, outermost first."""
+
+    def __init__(self) -> None:
+        self.stack = [Element("", "", 0, 0)]
+
+    def start(self, name: str, attributes: str, number: int) -> None:
+        parent = self.stack[-1]
+        region = _region(name, attributes, parent.region)
+        if name in INLINE and (region >= 0 or parent.region < 0):
+            number, region = parent.number, parent.region
+        self.stack.append(Element(name, attributes, number, region))
+
+    def end(self, name: str) -> None:
+        """Closes the innermost element of a name and what is open inside it.
+
+        Blocks that begin inside an inline element and outlast it stay open, and
+        from then on belong to the region around it.
+        """
+        depth = next((i for i in range(len(self.stack) - 1, 0, -1) if self.stack[i].name == name), 0)
+        if not depth:
+            return
+        inside = self.stack[depth + 1 :] if name in INLINE else []
+        del self.stack[depth:]
+        for element in dropwhile(lambda element: element.name in INLINE, inside):
+            self.start(element.name, element.attributes, element.number)
+
+    def end_implied(self, name: str) -> None:
+        """Closes the innermost block if it has this name."""
+        depth = next(i for i in range(len(self.stack) - 1, -1, -1) if self.stack[i].name not in INLINE)
+        if self.stack[depth].name == name:
+            del self.stack[depth:]
+
+
 def blocks(html: str) -> list[Block]:
     """The page's blocks of text in page order, those without text left out."""
     found: list[Block] = []
-    open_elements: list[tuple[str, int, int]] = [("", 0, 0)]  # name, number, region
+    elements = _OpenElements()
     count, links, at = 0, 0, 0
     block = Block(0, 0)
 
@@ -98,7 +143,7 @@ def blocks(html: str) -> list[Block]:
         nonlocal block
         if block.text:
             found.append(block)
-        block = Block(open_elements[-1][1], open_elements[-1][2])
+        block = Block(elements.stack[-1].number, elements.stack[-1].region)
 
     def add(text: str) -> None:
         if text:
@@ -109,24 +154,21 @@ def blocks(html: str) -> list[Block]:
         add(html[at : token.start()])
         at = token.end()
         name = (token[3] or "").lower()
-        if not name:
+        if not name or (name in INLINE and name in VOID):
             continue
         if name == "a":
+            if links and not token[2]:
+                elements.end(name)  # links do not nest
             links = 0 if token[2] else 1
-        if name in INLINE:
-            region = _region(name, token[4], open_elements[-1][2]) if token[4] else 0
-            if region >= 0 or name in VOID:
-                continue
         if token[2]:
-            depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == name), 0)
-            if depth:
-                del open_elements[depth:]
+            elements.end(name)
         elif name not in VOID:
-            if name in SELF_CLOSING and open_elements[-1][0] == name:
-                open_elements.pop()
+            if name in SELF_CLOSING:
+                elements.end_implied(name)
             count += 1
-            open_elements.append((name, count, _region(name, token[4], open_elements[-1][2])))
-        close()
+            elements.start(name, token[4], count)
+        if name not in INLINE or elements.stack[-1].region != block.region:
+            close()
     add(html[at:])
     close()
     return found

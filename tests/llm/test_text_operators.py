@@ -77,6 +77,23 @@ def test_page_text_is_the_article():
     assert html_text.main_text("<nav>only a menu</nav>") == ""
 
 
+@pytest.mark.parametrize(
+    "html, expected",
+    [
+        ('<p>One <span class="share">Share</span> two.<p>Three.', "One two. Three."),
+        ('<p>One <span class="share">Share</span> two.</p><p>Three.</p>', "One two. Three."),
+        ('<p>One <span class="share"><span>Share</span> it</span> two.</p>', "One two."),
+        ('<p>One <em>and <a id="share" href="/s">Share</em> two.</p>', "One and two."),
+        ('<p>One <span class="share">Share<p>Two.', "One Two."),
+        ('<p>One</p><b class="share"><div>Share</b> two.</div> Three.', "One two. Three."),
+        ('<p>One <a class="share" href="/s">Share <a href="/t">two</a> three.', "One two three."),
+        ('<b><div>One</b> two.</div> Three.', "One two. Three."),
+    ],
+)
+def test_text_after_inline_boilerplate_stays(html, expected):
+    assert html_text.main_text(f"<article>{html}</article><footer>Imprint</footer>") == expected
+
+
 def test_minimum_cut_equals_trying_all_labellings():
     random.seed(2)
     for _ in range(60):
