@@ -3,9 +3,9 @@
 A match file ``.../matches/{competition_id}/{season_id}.json`` and an event
 file ``.../events/{match_id}.json`` each hold one JSON array.  A file is read
 whole (one row), parsed once into VARIANT and exploded into one row per
-element; the tags come from the file's path.  Only the requested files are
-listed, so already-loaded matches are never read again, and a requested
-file that does not exist fails the read.
+element; the tags come from the file's path.  Files of matches that are loaded
+already are never opened, and a requested file that does not exist fails the
+read.
 """
 
 from __future__ import annotations
@@ -65,16 +65,32 @@ def read_match_document_files(
     )
 
 
+def _event_file_paths(spark: SparkSession, root: str, deliveries: str) -> DataFrame:
+    """``match_id`` and ``path`` of every event file, from one listing that opens none."""
+    files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{deliveries}/events/*.json")
+    number = F.regexp_extract("path", EVENT_FILE, 1)
+    return files.where(number != "").select(number.cast("bigint").alias("match_id"), "path")
+
+
 def read_event_files(
-    spark: SparkSession, root: str, match_ids: Iterable[int], deliveries: str = "*"
+    spark: SparkSession, root: str, matches: DataFrame, loaded: DataFrame | None = None, deliveries: str = "*"
 ) -> DataFrame:
-    """One row per event in the event files of the requested matches.
+    """One row per event in the files of those ``matches`` that are not in ``loaded``.
 
-    The match id comes from the file name; an element without ``id`` fails.
+    Both have a column ``match_id``.  The match id of an event comes from the file
+    name; an element without ``id`` fails, and so does a match without a file.
     """
-    paths = [f"{root.rstrip('/')}/{deliveries}/events/{int(m)}.json" for m in match_ids]
-    events = _elements(_read_whole(spark, paths))
-    return events.select(
+    configure(spark)
+    pending = matches.select("match_id").distinct()
+    if loaded is not None:
+        pending = pending.join(loaded.select("match_id").distinct(), "match_id", "left_anti")
+    found = pending.join(_event_file_paths(spark, root, deliveries), "match_id", "left").collect()
+    missing = sorted(row.match_id for row in found if row.path is None)
+    if missing:
+        raise FileNotFoundError(f"no event file of {len(missing)} matches, the first is {missing[0]}")
+    none = "file_path string, delivered_at timestamp, value string"
+    files = _read_whole(spark, [row.path for row in found]) if found else spark.createDataFrame([], none)
+    return _elements(files).select(
         F.regexp_extract("file_path", EVENT_FILE, 1).cast("bigint").alias("match_id"),
         required_field("doc", "$.id", "string", "an event id").alias("event_id"),
         F.col("doc").alias("event_doc"),
