@@ -26,8 +26,11 @@ MAX_REPEAT_PERCENT = 20
 # Rule: the two counts whose quotient is its rate, and the least width that the
 # middle half counts as.  That width keeps a rate that is the same in nearly all
 # documents, such as no symbols at all, from rejecting the first that differs.
+# Good texts hardly vary in symbols, so that width is small: where most have none,
+# one symbol in ten words is the limit.  Short good texts do vary in word length
+# and repeated lines, and narrower widths would reject them.
 RULES = {
-    "symbols": ("n_symbols", "n_words", 0.03),
+    "symbols": ("n_symbols", "n_words", 0.0125),
     "word_length": ("word_chars", "n_words", 0.5),
     "dup_lines": ("n_dup_lines", "n_lines", 0.05),
 }

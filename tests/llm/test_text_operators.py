@@ -149,6 +149,22 @@ def test_quality_rules_follow_the_group(spark):
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
 
+def test_quality_rules_reject_a_few_symbols_among_plain_texts(spark):
+    # Made up: two symbols in sixteen words, where the other texts have none.
+    plain = "some words of plain text in a row here and there and on to the end"
+    rows = [("en", "a", f"{plain} {i}") for i in range(150)] + [("en", "a", f"{plain}#*")]
+    kept = quality_rules.keep_good(spark.createDataFrame(rows, "lang string, source string, text string"))
+    assert sorted(row.text for row in kept.collect()) == sorted(text for _, _, text in rows[:150])
+
+
+def test_quality_rules_keep_good_documents(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    measured = docs.select("doc_id", "lang", "source", text_stats("text").alias("stats"))
+    judged = quality_rules.judge(measured, "stats", "kept").where(~quality_rules.base_failed(F.col("stats")))
+    rows = judged.join(labels, "doc_id").select("quality", "kept").collect()
+    assert {(row.quality, row.kept) for row in rows} == {(0, False), (1, True)}
+
+
 def test_fingerprints_ignore_the_order_of_paragraphs(spark):
     texts = ["a b c\nd e f", "d e f\na b c", "a b c\nd e", None, ""]
     found = fingerprint.fingerprints(_frame(spark, texts), ["doc_id"], "text")
