@@ -13,7 +13,8 @@ join finds every link between different sets without comparing all pairs:
    groups and counted per group.  The sum of the smaller count per group bounds
    the overlap of two sets from above.  An R-tree of the points leaves out whole
    boxes by this bound, then single points; what survives is compared exactly.
-   Sets already joined through others are not compared again.
+   Where only groups are asked for, sets already joined through others are not
+   compared again.
 
 A neighbourhood larger than ``BLOCK`` classes is dealt to several tasks, block
 by block.
@@ -105,8 +106,8 @@ def boxes(points: np.ndarray) -> list[np.ndarray]:
     return leaves
 
 
-def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of similar sets, enough of them to connect all that are linked."""
+def links(sets: list[np.ndarray], percent: int, every: bool = False) -> list[tuple[int, int]]:
+    """Pairs of similar sets: ``every`` one, or enough to connect all that are linked."""
     if len(sets) < 2:
         return []
     sizes = np.array([len(found) for found in sets])
@@ -134,7 +135,8 @@ def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
                 continue
             common = np.count_nonzero(np.isin(sets[one], sets[other], assume_unique=True))
             if 100 * common >= percent * (size + len(sets[other]) - common):
-                joined[joined == joined[other]] = joined[one]
+                if not every:
+                    joined[joined == joined[other]] = joined[one]
                 found.append((one, other))
     return found
 
@@ -175,8 +177,8 @@ def _neighbourhoods(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return components(pairs.distinct()).toDF("class", "hood")
 
 
-def _compare(members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between the classes of every neighbourhood."""
+def _compare(members: DataFrame, words: int, percent: int, every: bool = False) -> DataFrame:
+    """Links between the classes of every neighbourhood, some of them repeated."""
     # Similar sets are in the same size class or in neighbouring ones.
     label = F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 1e-9)
     sized = members.withColumn("label", F.explode(F.array(label, label + 1)))
@@ -195,7 +197,7 @@ def _compare(members: DataFrame, words: int, percent: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         numbers = table["class"].to_pylist()
         sets = [shingles(text, words) for text in utf8(table["text"].combine_chunks())]
-        pairs = links(sets, percent)
+        pairs = links(sets, percent, every)
         return pa.table(
             {"a": pa.array([numbers[a] for a, _ in pairs], pa.int64()), "b": pa.array([numbers[b] for _, b in pairs], pa.int64())}
         )
@@ -204,6 +206,51 @@ def _compare(members: DataFrame, words: int, percent: int) -> DataFrame:
     return dealt.repartition(tasks, *key).groupBy(*key).applyInArrow(compare, "a bigint, b bigint")
 
 
+def _classes(
+    docs: DataFrame, doc_id: str, text: str, words: int, percent: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's set, the classes of equal sets, and those to compare with a text of each."""
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    described = stored(_describe(rows, words), "shingle-sets")
+    classes = described.where("n > 0").groupBy("class").agg(
+        F.min(F.struct("id", "text_hash")).alias("row"), F.min("id").alias("id"), F.min("n").alias("n")
+    )
+    hoods = _neighbourhoods(rows.select("text"), words, percent)
+    one_each = classes.select("class", "n", "row").join(hoods, "class").select("class", "n", "hood", "row.*")
+    texts = rows.withColumn("text_hash", F.xxhash64("text"))
+    chosen = texts["id"].eqNullSafe(one_each["id"]) & (texts["text_hash"] == one_each["text_hash"])
+    members = texts.join(one_each, chosen).select("class", "n", "hood", "text")
+    return described, classes, members
+
+
+def similar_pairs(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between documents, as pairs of classes and the rows of each class.
+
+    Rows with the same n-gram set form a class and all link with each other.  The
+    first result has each pair of linked classes once, ``a`` below ``b``.  The
+    second has per row ``id``, ``text_hash``, ``n_shingles``, ``class`` and
+    ``n_links``, the number of other rows it links with.  So copies of a text add
+    rows, not pairs.  Texts without words have no class and no links.
+    """
+    described, classes, members = _classes(docs, doc_id, text, words, percent)
+    # Rows alike in id and text all stand for their class; one is enough.
+    found = _compare(members.dropDuplicates(["class"]), words, percent, every=True)
+    pairs = stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "similar-pairs")
+    sizes = described.where("n > 0").groupBy("class").agg(F.count("*").alias("rows"))
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    near = both.join(sizes.withColumnRenamed("class", "b"), "b").groupBy(F.col("a").alias("class")).agg(F.sum("rows").alias("near"))
+    counts = sizes.join(near, "class", "left").select("class", (F.col("rows") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"))
+    return pairs, described.join(counts, "class", "left").select(
+        "id",
+        "text_hash",
+        F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("class")).alias("class"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -216,16 +263,7 @@ def near_duplicates(
     by ``text_hash``; rows without an id link like others but give no component
     its name, unless it has no other.
     """
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    described = stored(_describe(rows, words), "shingle-sets")
-    classes = described.where("n > 0").groupBy("class").agg(
-        F.min(F.struct("id", "text_hash")).alias("row"), F.min("id").alias("id"), F.min("n").alias("n")
-    )
-    hoods = _neighbourhoods(rows.select("text"), words, percent)
-    one_each = classes.select("class", "n", "row").join(hoods, "class").select("class", "n", "hood", "row.*")
-    texts = rows.withColumn("text_hash", F.xxhash64("text"))
-    chosen = texts["id"].eqNullSafe(one_each["id"]) & (texts["text_hash"] == one_each["text_hash"])
-    members = texts.join(one_each, chosen).select("class", "n", "hood", "text")
+    described, classes, members = _classes(docs, doc_id, text, words, percent)
     linked = components(_compare(members, words, percent)).toDF("class", "root")
     ids = classes.select("class", "id").join(linked, "class", "left").withColumn("root", F.coalesce("root", "class"))
     named = ids.groupBy("root").agg(F.min("id").alias("component_id"))

@@ -51,6 +51,18 @@ def test_near_duplicates_equal_all_pairs(corpus, words, percent):
     assert kept.columns == corpus.columns and kept.count() == len({g for g, s in zip(group, sets) if s}) + len({row for row, s in zip(rows, sets) if not s})
 
 
+@pytest.mark.parametrize("words, percent", [(4, 85), (1, 60)])
+def test_similar_pairs_are_all_there(corpus, words, percent):
+    rows = _corpus()
+    sets = [_shingles(text, words) for _, text, _ in rows]
+    linked = [[100 * len(a & b) >= percent * len(a | b) > 0 for b in sets] for a in sets]
+    pairs, members = jaccard_join.similar_pairs(corpus, words=words, percent=percent)
+    expected = sorted((row[0], len(s), max(0, sum(near) - 1)) for row, s, near in zip(rows, sets, linked))
+    assert sorted((row.id, row.n_shingles, row.n_links) for row in members.collect()) == expected
+    different = {frozenset((frozenset(a), frozenset(b))) for a, near in zip(sets, linked) for b, yes in zip(sets, near) if yes and a != b}
+    assert pairs.count() == len(different) and pairs.where("a >= b").count() == 0
+
+
 @pytest.mark.parametrize("window, part", [(3, 1_000_000), (20, 1_000_000), (20, 3)])
 def test_repeats_equal_a_plain_scan(corpus, monkeypatch, window, part):
     # Tiny parts and stretches exercise long prefixes and repeats across stretches.
