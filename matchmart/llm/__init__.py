@@ -12,6 +12,7 @@ Each module holds one operator on Spark DataFrames:
 * ``bpe``               byte-pair encoding and decoding
 * ``fingerprint``       order-independent fingerprints with a likeness
 * ``quality_score``     calibrated quality classifier
+* ``token_counts``      token counts by a shared table of frequent words
 
 ``queries`` applies them to the corpus tables with production parameters.
 """

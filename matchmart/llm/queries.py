@@ -12,12 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchmart.llm import bpe, html_text, jaccard_join, language_id, quality_rules, quality_score, source_mix, substring_dedup
+from matchmart.llm import bpe, html_text, jaccard_join, language_id, quality_rules, quality_score, source_mix, substring_dedup, token_counts
 from matchmart.llm.tables import stored
 from matchmart.llm.text_stats import text_stats
 from matchmart.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+# Tokens that fit into one training sequence.
+CONTEXT = 2048
 
 
 def rotating_weights(docs: DataFrame) -> DataFrame:
@@ -112,3 +114,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality_score.fit(measured.where("not held_out").join(labels, "doc_id"), "numbers", "quality")
     scored = measured.select("doc_id", "held_out", quality_score.score(F.col("numbers"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it outgrows one sequence."""
+    spec = bpe.read_spec(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER}")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    counted = docs.select("doc_id", n_bytes, token_counts.count_tokens(docs, "text", spec).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT)

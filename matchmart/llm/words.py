@@ -30,7 +30,8 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
-def _pieces(text: bytes) -> Iterator[bytes]:
+def pieces(text: bytes) -> Iterator[bytes]:
+    """The text in parts of about ``PIECE`` bytes, cut between words."""
     start = 0
     while len(text) - start > PIECE and (gap := SPACE.search(text, start + PIECE)):
         yield text[start : gap.start()]
@@ -59,7 +60,7 @@ def _hash_piece(text: bytes) -> np.ndarray:
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash per word of a UTF-8 text, the same in every process."""
-    return np.concatenate([_hash_piece(piece) for piece in _pieces(text)])
+    return np.concatenate([_hash_piece(piece) for piece in pieces(text)])
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
