@@ -2,7 +2,8 @@
 
 Each job applies one operator to the whole of its table.  ``documents`` has
 ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` marks some documents'
-``quality`` as 0 or 1; ``pages`` has ``page_id``, ``url`` and ``html``.
+``quality`` as 0 or 1; ``pages`` has ``page_id``, ``url`` and ``html``;
+``embeddings`` has ``vec_id`` and ``embedding``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchmart.llm import bpe, html_text, jaccard_join, language_id, quality_rules, quality_score, source_mix, substring_dedup, token_counts
+from matchmart.llm import bpe, html_text, jaccard_join, language_id, quality_rules, quality_score, source_mix, substring_dedup, token_counts, whitening
 from matchmart.llm.tables import stored
 from matchmart.llm.text_stats import text_stats
 from matchmart.sources.tables import read_table
@@ -123,3 +124,23 @@ def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     counted = docs.select("doc_id", n_bytes, token_counts.count_tokens(docs, "text", spec).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int = 4) -> DataFrame:
+    """Every embedding along the directions in which embeddings differ most."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", whitening.grid("embedding").alias("steps"))
+    vectors = stored(vectors.where("steps is not null"), "embedding-steps")
+    model, distinct = whitening.fit(vectors.select("steps"), components)
+    error = F.lit(whitening.identity_error(distinct, model)).cast("double")
+    shares = F.array(*[F.lit(float(share)) for share in model.explained])
+    found = vectors.select("vec_id", whitening.whiten(F.col("steps"), model).alias("found"))
+    rows = found.select("vec_id", whitening.deviation(F.col("found"), model).alias("deviation"), F.posexplode("found.whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(shares, F.col("pos")).alias("explained"),
+        error.alias("identity_error"),
+    )
