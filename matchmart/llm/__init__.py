@@ -13,6 +13,7 @@ Each module holds one operator on Spark DataFrames:
 * ``fingerprint``       order-independent fingerprints with a likeness
 * ``quality_score``     calibrated quality classifier
 * ``token_counts``      token counts by a shared table of frequent words
+* ``prefix_trie``       conversation beginnings shared between conversations
 * ``whitening``         embeddings whitened by their exact covariance
 
 ``queries`` applies them to the corpus tables with production parameters.
