@@ -76,9 +76,9 @@ class Lengths:
         if len(self.known) > REMEMBERED:
             self.older, self.known = self.known, dict(self.frequent)
         new = words.difference(self.known)
-        again = new.intersection(self.older)
-        self.known.update((word, self.older[word]) for word in again)
-        new = list(new - again)
+        again = {word: self.older[word] for word in new if word in self.older}
+        self.known |= again
+        new = list(new.difference(again))
         self.known.update(zip(new, self.measure(new)))
 
     def count(self, text: bytes) -> int:
