@@ -8,7 +8,8 @@ is encoded symbol by symbol, keeping just the last token of every prefix.
 The distinct words of a piece of text are visited in sorted order, which is a
 depth-first walk of their trie: each word keeps the last tokens of the prefix
 it shares with the word before it and only works out the rest.  Nothing of the
-trie but the current path is held in memory.
+trie but the current path is held in memory.  The vocabulary tokens that end at a
+letter are found from those that end, or may go on, at the letter before.
 
 ``Encoder`` reads the tokenizer files of the public ``tokenizers`` library that
 describe a byte-level byte-pair encoding with an end-of-word mark.
@@ -23,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -30,10 +32,12 @@ from pyspark.sql import functions as F
 
 from matchmart.llm.words import utf8
 
-# Encoded words a task remembers before it starts afresh.
-REMEMBERED = 300_000
+# Encoded words a task remembers before the older half goes.
+REMEMBERED = 1 << 18
+# Steps and pairs of tokens it remembers before it starts afresh.
+WORKED_OUT = 1 << 20
 # Bytes of text whose distinct words are encoded together.
-SLICE = 8 << 20
+SLICE = 2 << 20
 NEVER = 1 << 60
 
 
@@ -97,21 +101,38 @@ class Encoder:
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.tokens = {number: token for token, number in (self.ids | self.special).items()}
-        self.longest = max(map(len, self.ids))
+        self.begins = {token[:stop] for token in self.ids for stop in range(1, len(token) + 1)}
+        self.steps: dict[str, tuple[str, list[str]]] = {}
+        self.final: dict[str, list[str]] = {}
         (split,) = [step for step in spec["pre_tokenizer"]["pretokenizers"] if step["type"] == "Split"]
         self.pieces = regex.compile(split["pattern"]["Regex"] + r"|\n")
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else regex.compile(r"(?!)")
         self.letters = _byte_letters() | {ord(gap): gap for gap in " \n"}
         self.apart = Apart(self.ranks)
         self.known: dict[bytes, list[int]] = {}
+        self.older: dict[bytes, list[int]] = {}
+        self.names = pa.array([self.tokens.get(number, "") for number in range(max(self.tokens) + 1)], pa.string())
+
+    def _step(self, text: str) -> tuple[str, list[str]]:
+        """The longest end of ``text`` that begins a token, and the tokens that end there, longest first."""
+        reach = next((text[start:] for start in range(len(text)) if text[start:] in self.begins), "")
+        self.steps[text] = reach, [text[start:] for start in range(len(text)) if text[start:] in self.ids]
+        return self.steps[text]
+
+    def _last_step(self, text: str) -> list[str]:
+        """The tokens that end a word in ``text``, longest first, without the end mark."""
+        self.final[text] = [text[start:] for start in range(len(text)) if text[start:] + self.end in self.ids]
+        return self.final[text]
 
     def encode_words(self, words: set[str]) -> dict[str, list[int]]:
         """Token ids of distinct words written in vocabulary letters."""
         found: dict[str, list[int]] = {}
-        ids, apart, end = self.ids, self.apart, self.end
-        # The path in the trie: per prefix its last token and where that starts.
+        ids, apart, end, steps, final = self.ids, self.apart, self.end, self.steps, self.final
+        # The path in the trie: per prefix its last token, where that starts, and
+        # its longest end that may go on as a token.
         tokens: list[str] = []
         starts: list[int] = []
+        reaches = [""]
         before = ""
         for word in sorted(words):
             last = len(word) - 1
@@ -120,19 +141,24 @@ class Encoder:
                 if a != b:
                     break
                 shared += 1
-            del tokens[shared:], starts[shared:]
+            del tokens[shared:], starts[shared:], reaches[shared + 1 :]
+            reach = reaches[-1]
             for stop in range(shared + 1, last + 1):
-                for start in range(max(0, stop - self.longest), stop):
-                    token = word[start:stop]
-                    if token in ids and (not start or apart[tokens[start - 1], token]):
+                reach += word[stop - 1]
+                reach, ending = steps.get(reach) or self._step(reach)
+                for token in ending:
+                    start = stop - len(token)
+                    if not start or apart[tokens[start - 1], token]:
                         break
                 tokens.append(token)
                 starts.append(start)
-            for start in range(max(0, last + 1 - self.longest), last + 1):
-                token = word[start:] + end
-                if token in ids and (not start or apart[tokens[start - 1], token]):
+                reaches.append(reach)
+            reach += word[last]
+            for token in final.get(reach) or self._last_step(reach):
+                start = last + 1 - len(token)
+                if not start or apart[tokens[start - 1], token + end]:
                     break
-            numbers = [ids[token]]
+            numbers = [ids[token + end]]
             while start:
                 numbers.append(ids[tokens[start - 1]])
                 start = starts[start - 1]
@@ -150,9 +176,13 @@ class Encoder:
     def _learn(self, chunks: set[bytes]) -> None:
         """Encode the chunks that are not remembered."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-            self.apart.clear()
-        new = [chunk.decode() for chunk in chunks if chunk not in self.known]
+            self.older, self.known = self.known, {}
+        for memory in (self.apart, self.steps, self.final):
+            if len(memory) > WORKED_OUT:
+                memory.clear()
+        missing = [chunk for chunk in chunks if chunk not in self.known]
+        self.known |= {chunk: self.older[chunk] for chunk in missing if chunk in self.older}
+        new = [chunk.decode() for chunk in missing if chunk not in self.known]
         special = [chunk for chunk in new if self.marks.search(chunk)]
         if special:
             new = [*set(new).difference(special), *{part for chunk in special for part in self.marks.split(chunk)}]
@@ -167,9 +197,9 @@ class Encoder:
             parts = self.marks.split(chunk)
             self.known[chunk.encode()] = [i for part in parts for i in self.known[part.encode()]]
 
-    def encode(self, texts: list[bytes]) -> list[list[int]]:
+    def encode(self, texts: list[bytes]) -> pa.ListArray:
         """Token ids of UTF-8 texts."""
-        out: list[list[int]] = []
+        flat, counts = [np.empty(0, np.int32)], [0]
         at = 0
         while at < len(texts):
             chunks, size = [], 0
@@ -178,12 +208,17 @@ class Encoder:
                 size += len(texts[at])
                 at += 1
             self._learn(set(chain.from_iterable(chunks)))
-            out += [list(chain.from_iterable(map(self.known.__getitem__, text))) for text in chunks]
-        return out
+            for text in chunks:
+                ids = list(chain.from_iterable(map(self.known.__getitem__, text)))
+                flat.append(np.array(ids, np.int32))
+                counts.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(np.concatenate(flat)))
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens joined by one space, special ones included."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The tokens of each row joined by one space, special ones included."""
+        names = self.names.take(ids.flatten())
+        offsets = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), names), " ")
 
 
 @cache
@@ -208,10 +243,7 @@ def encode(text: Column, spec: Broadcast) -> Column:
 
     @F.arrow_udf("array<int>")
     def column(texts: pa.Array) -> pa.Array:
-        ids = encoder(spec.value).encode(utf8(texts))
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+        return encoder(spec.value).encode(utf8(texts))
 
     return column(text)
 
@@ -221,6 +253,17 @@ def decode(ids: Column, spec: Broadcast) -> Column:
 
     @F.arrow_udf("string")
     def column(rows: pa.Array) -> pa.Array:
-        return pa.array([encoder(spec.value).decode(row or []) for row in rows.to_pylist()], pa.string())
+        return encoder(spec.value).decode(rows)
 
     return column(ids)
+
+
+def round_trip(text: Column, spec: Broadcast) -> Column:
+    """``ids`` as ``encode`` gives them and ``text`` as ``decode`` reads them back, in one go."""
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def column(texts: pa.Array) -> pa.Array:
+        ids = encoder(spec.value).encode(utf8(texts))
+        return pa.StructArray.from_arrays([ids, encoder(spec.value).decode(ids)], names=["ids", "text"])
+
+    return column(text)

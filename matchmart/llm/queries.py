@@ -94,12 +94,11 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     spec = spark.sparkContext.broadcast(bpe.read_spec(spark, f"{folder}/{TOKENIZER}"))
     docs = read_table(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", bpe.encode(F.col("text"), spec).alias("ids"))
-    return encoded.select("doc_id", "ids", bpe.decode(F.col("ids"), spec).alias("decoded")).select(
+    return docs.select("doc_id", bpe.round_trip(F.col("text"), spec).alias("found")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("found.text", 256).alias("decoded_sha256"),
     )
 
 
