@@ -16,8 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.operators import document_landing, match_landing, quality
-from matchmart.plans import events, models, refresh, results
+from matchmart.operators import document_landing, fixture_history as history, match_landing, quality
+from matchmart.plans import events, models, quarantine, refresh, results, schedule
 from matchmart.session import scratch_dir
 from matchmart.sources import season_files
 from matchmart.sources.tables import read_table
@@ -136,6 +136,25 @@ def freshness_by_division(spark: SparkSession, tables_dir: str, now: dt.datetime
     return quality.freshness_by(raw_matches(spark, tables_dir), now, "div")
 
 
+def quarantined_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish marts of the valid results; return the faults of the rows set aside."""
+    warehouse = refresh.Warehouse(scratch_dir(spark, "quarantined"))
+    return quarantine.refresh_valid(spark, land_match_results(spark, tables_dir), warehouse)
+
+
+def fixture_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered version of each fixture with the time span in which it held."""
+    warehouse = refresh.Warehouse(scratch_dir(spark, "history"))
+    kept = history.extend(spark, read_table(spark, tables_dir, "match_rows"), warehouse)
+    return kept.drop(*[name for name in match_landing.NON_KEY_CELLS if name not in history.REPORTED])
+
+
+def scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of all recurring runs that the delivered result lines call for."""
+    warehouse = refresh.Warehouse(scratch_dir(spark, "scheduled"))
+    return schedule.catch_up(spark, read_table(spark, tables_dir, "match_rows"), warehouse)
+
+
 # ---------------------------------------------------------------- result analyses
 
 

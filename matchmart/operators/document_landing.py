@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.functions.documents import parse_document, required_field
-from matchmart.operators.landing import LandingTable, first_arrivals, unseen
+from matchmart.operators.landing import LandingTable, append_counted, first_arrivals, unseen
 from matchmart.schemas import (
     EVENT_DOCS_KEY,
     EVENT_DOCS_SCHEMA,
@@ -144,13 +144,6 @@ def events_table(path: str) -> LandingTable:
     return LandingTable(path, EVENT_DOCS_SCHEMA, EVENT_DOCS_KEY, EVENT_DOCS_SCHEMA.fieldNames(), "events")
 
 
-def _append_counted(table: LandingTable, rows: DataFrame, partition_by: list[str] | None = None) -> int:
-    """Append ``rows`` and return how many were written, observed during the write itself."""
-    landed = Observation("landed")
-    table.append(rows.observe(landed, F.count(F.lit(1)).alias("rows")), partition_by=partition_by or ())
-    return int(landed.get["rows"])
-
-
 def land_match_documents_into(spark: SparkSession, documents: DataFrame, table: LandingTable) -> int:
     """Append unseen match documents to ``table``; returns the number inserted.
 
@@ -159,7 +152,7 @@ def land_match_documents_into(spark: SparkSession, documents: DataFrame, table:
     """
     checkpoint_root(spark)
     table.ensure(spark)
-    return _append_counted(table, land_match_documents(documents, table.read(spark)))
+    return append_counted(table, land_match_documents(documents, table.read(spark)))
 
 
 def land_events_into(spark: SparkSession, events: DataFrame, table: LandingTable) -> int:
@@ -171,7 +164,7 @@ def land_events_into(spark: SparkSession, events: DataFrame, table: LandingTable
     """
     checkpoint_root(spark)
     table.ensure(spark)
-    return _append_counted(table, land_events(events, table.read(spark)))
+    return append_counted(table, land_events(events, table.read(spark)))
 
 
 # Reference SQL (DuckDB dialect) for the landed documents and events over the

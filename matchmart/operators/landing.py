@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,3 +100,10 @@ class LandingTable:
         if partition_by:
             out = out.repartition(*partition_by)
         out.write.mode("append").parquet(self.path)
+
+
+def append_counted(table: LandingTable, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+    """Append ``rows`` and return how many were written, observed during the write itself."""
+    landed = Observation("landed")
+    table.append(rows.observe(landed, F.count(F.lit(1)).alias("rows")), partition_by=partition_by)
+    return int(landed.get["rows"])
