@@ -1,12 +1,16 @@
 """Command line: run the gated refresh or any job over a folder of feed tables.
 
     python -m matchmart refresh --tables DIR --warehouse DIR [--now 2026-02-01T00:00:00]
+    python -m matchmart scheduled --tables DIR --warehouse DIR
+    python -m matchmart check --tables DIR --warehouse DIR
     python -m matchmart job NAME --tables DIR [--out DIR]
     python -m matchmart list
 
 ``refresh`` lands the delivered result lines into the warehouse's raw table,
 checks freshness, publishes the models and runs every declared test; it exits
-with status 1 when a stage ends in 'error'.  ``job`` runs one job from
+with status 1 when a stage ends in 'error'.  ``scheduled`` does every recurring run
+that is due and not in the warehouse's log yet.  ``check`` only runs the declared
+tests, writes their report and exits with status 1 if one failed.  ``job`` runs one job from
 ``matchmart.jobs`` and prints its first rows, or writes them as Parquet to
 ``--out``.  The session comes from ``SparkSession.builder.getOrCreate()``, so
 ``spark-submit`` settings apply; ``spark.checkpoint.dir`` must name a shared
@@ -23,7 +27,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from matchmart import jobs
-from matchmart.plans import refresh
+from matchmart.operators import quality
+from matchmart.plans import refresh, schedule
 from matchmart.session import configure
 from matchmart.sources.tables import read_table
 
@@ -34,6 +39,7 @@ def _jobs() -> dict[str, object]:
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if fn.__module__ == jobs.__name__ and not name.startswith("_")
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
+        and fn.__annotations__["return"] == "DataFrame"
     }
 
 
@@ -44,6 +50,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True)
     run.add_argument("--warehouse", required=True)
     run.add_argument("--now", default=None, help="clock for freshness (ISO, UTC); default: current time")
+    for name, what in (("scheduled", "do the recurring runs that are due"), ("check", "run the declared tests")):
+        command = sub.add_parser(name, help=what)
+        command.add_argument("--tables", required=True)
+        command.add_argument("--warehouse", required=True)
     one = sub.add_parser("job", help="run one job")
     one.add_argument("name")
     one.add_argument("--tables", required=True)
@@ -69,6 +79,20 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{row.stage}\t{row.status}")
         return 0
 
+    if args.command == "scheduled":
+        lines = read_table(spark, args.tables, "match_rows")
+        log = schedule.catch_up(spark, lines, refresh.Warehouse(args.warehouse)).orderBy("run_at").collect()
+        for row in log:
+            print(*row, sep="\t")
+        return int(bool(log) and log[-1].status == "error")
+    if args.command == "check":
+        try:
+            refresh.check_models(jobs.model_graph(spark, args.tables), refresh.Warehouse(args.warehouse))
+        except quality.QualityGateFailed as failed:
+            print(failed)
+            return 1
+        return 0
+
     fn = _jobs().get(args.name)
     if fn is None:
         parser.error(f"unknown job {args.name!r}; see 'python -m matchmart list'")

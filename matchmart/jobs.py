@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.operators import document_landing, fixture_history as history, match_landing, quality
-from matchmart.plans import events, models, quarantine, refresh, results, schedule
+from matchmart.plans import events, json_feed, models, players, quarantine, ratings, refresh, results, schedule
 from matchmart.session import scratch_dir
 from matchmart.sources import season_files
 from matchmart.sources.tables import read_table
@@ -90,7 +90,7 @@ def mart_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 
-def _models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def model_graph(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """All five models over the landed raw table, as lazy DataFrames."""
     stg = stg_matches(spark, tables_dir)
     teams = models.dim_teams(stg)
@@ -106,11 +106,11 @@ def _models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.null_counts(_models(spark, tables_dir))
+    return quality.null_counts(model_graph(spark, tables_dir))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.repeated_values(_models(spark, tables_dir))
+    return quality.repeated_values(model_graph(spark, tables_dir))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,14 +118,16 @@ def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    built = _models(spark, tables_dir)
+    built = model_graph(spark, tables_dir)
     return quality.orphans(
         built["fct_matches"], ["home_team_id", "away_team_id"], built["dim_teams"], "team_id", "match_id"
     )
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_report(_models(spark, tables_dir))
+    """The report of all declared tests, written whatever they found; ``check`` on the command line also fails."""
+    warehouse = refresh.Warehouse(scratch_dir(spark, "quality"))
+    return warehouse.publish(quality.quality_report(model_graph(spark, tables_dir)), "quality_report")
 
 
 def source_freshness(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
@@ -383,3 +385,25 @@ def referee_home_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_fixture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.late_fixture_report(raw_matches(spark, tables_dir))
+
+
+def json_feed_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each yearly run of the JSON landing loaded and left pending."""
+    delivered = [read_table(spark, tables_dir, name) for name in ("match_documents", "event_documents")]
+    return json_feed.catch_up(spark, *delivered, refresh.Warehouse(scratch_dir(spark, "json-feed")))
+
+
+def player_per_90(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.player_per_90(landed_events(spark, tables_dir))
+
+
+def player_threat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.player_threat(landed_events(spark, tables_dir))
+
+
+def team_xg_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.team_xg_points(landed_match_documents(spark, tables_dir), landed_events(spark, tables_dir))
+
+
+def schedule_adjusted_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.schedule_adjusted_ratings(fct_matches(spark, tables_dir))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.functions.keys import md5_key
-from matchmart.operators import quality
 from matchmart.plans import models, refresh
 from matchmart.schemas import FIXTURE_KEY
 
@@ -65,8 +64,7 @@ def refresh_valid(spark: SparkSession, raw: DataFrame, warehouse: refresh.Wareho
     candidate = refresh.Warehouse(warehouse.path(f"candidate-{uuid.uuid4().hex[:12]}"))
     valid = judged.where(F.size("faults") == 0).drop("faults")
     built = refresh.build_marts(spark, valid, candidate)
-    report = warehouse.publish(quality.quality_report(built), "quality_report")
-    quality.enforce(report.collect())
+    refresh.check_models(built, warehouse)
     warehouse.adopt(spark, candidate, refresh.TABLE_MODELS)
     for name in refresh.TABLE_MODELS:
         warehouse.table(spark, name).createOrReplaceTempView(name)

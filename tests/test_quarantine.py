@@ -2,10 +2,11 @@
 
 import pytest
 from builders import result_lines
-from oracle import duck, tables_dir, rows_equal
+from oracle import duck, rows_equal, tables_dir
 
 from matchmart import jobs
 from matchmart.operators import match_landing
+from matchmart.operators.quality import QualityGateFailed
 from matchmart.plans import models, quarantine, refresh
 
 GOOD = dict(div="E0", date="06/08/2022", hometeam="Ash", awayteam="Birch", fthg=" 2 ", ftag="0", ftr="H", hs="", hf="n/a")
@@ -51,7 +52,7 @@ def test_failing_checks_leave_the_marts_alone(spark, scratch, monkeypatch):
     quarantine.refresh_valid(spark, _raw(spark, {}), warehouse)
     before = warehouse.latest_version(spark, "fct_matches")
     monkeypatch.setattr(quarantine, "RESULTS", ("H", "X"))
-    with pytest.raises(quarantine.quality.QualityGateFailed):
+    with pytest.raises(QualityGateFailed):
         quarantine.refresh_valid(spark, _raw(spark, {}, dict(ftr="X")), warehouse)
     assert warehouse.latest_version(spark, "fct_matches") == before
 
