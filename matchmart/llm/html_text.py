@@ -1,7 +1,8 @@
 """Main text of web pages by minimum-cut labelling.
 
 A page is cut into blocks of text.  A classifier looks at each block by itself
-and says what it would cost to call it content and what to call it boilerplate.
+and says what it would cost to call it content and what to call it boilerplate:
+by the elements and names around it, its length, sentences, links and notices.
 Blocks next to each other, and blocks under the same parent element, usually
 belong together, so separating them costs something too.  The labelling with
 the lowest total cost is a minimum cut between the two labels, which a maximum
@@ -13,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import deque
 from dataclasses import dataclass, field
+from functools import cached_property
 from html import unescape
 from itertools import dropwhile
 
@@ -24,11 +26,12 @@ from pyspark.sql.types import StringType
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    # Quotes matter only after an equals sign; elsewhere they are stray.
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>"
     r"|<[!?/a-zA-Z][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 WHITE_SPACE = re.compile(r"[ \t\n\r\f\v]+")
 
 # Elements that stay within a block of text.
@@ -41,24 +44,44 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose end is implied by the next one of the same kind.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
-# Elements and class, id or role names that mark a region as boilerplate or content.
-BOILERPLATE_ELEMENTS = frozenset("nav footer aside form button select menu dialog head iframe".split())
+# Elements that hold boilerplate, and those that hold the article.  A form may also
+# wrap a whole page, so content inside it counts again.
+BOILERPLATE_ELEMENTS = frozenset("nav footer aside button select menu dialog head iframe".split())
 CONTENT_ELEMENTS = frozenset(("article", "main"))
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
-    r"copyright|disqus|footer|legal|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|"
-    r"popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+# Elements whose names are about the page, and those whose id is a link target.
+WRAPPERS = frozenset(("html", "body"))
+TEXT_ELEMENTS = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th blockquote pre figure".split())
+
+# Words at the start or end of a class, id or role name that mark boilerplate.
+BOILERPLATE_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs complementary consent contentinfo "
+    "cookie cookies copyright footer legal login masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup promo promos promotion related search share sharing sidebar social sponsor sponsored sponsors subscribe "
+    "toolbar widget".split()
 )
-CONTENT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s_-])", re.IGNORECASE
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
+# Words of a name that then describes a layout or a setting instead.
+LAYOUT_NAMES = frozenset(
+    "no not has have with without is open opened closed on off enabled disabled content main article body wrap wrapper".split()
 )
-
-# Costs of going against the classifier: the region a block stands in decides
-# far more than what the block itself looks like.
-REGION = 40.0
+CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+# Short texts that are notices unless they stand within an article.
+NOTICE = re.compile(
+    r"(?:\u00a9|\(c\)\s|copyright\b|all rights reserved|(?:we|this (?:web)?site|our (?:web)?site) uses? cookies|by continuing to )",
+    re.IGNORECASE,
+)
+NOTICE_LENGTH = 300
+NOTICED = 5.0
+
+# What the surroundings of a block say, as costs of going against them.
+SURE = 12.0
+NAMED = 6.0
+IN_FORM = 5.0
+# What the block itself says.
 LINKS = 3.0
-PROSE = 1.0
+TEXT = 1.0
+SENTENCES = 2.0
+LONG = 200
 # Costs of separating two blocks.
 NEXT_TO = 0.5
 SAME_PARENT = 1.0
@@ -69,23 +92,46 @@ class Block:
     """A run of text between block-level tags."""
 
     parent: int
-    region: int  # 1 in a content region, -1 in a boilerplate region, else 0
+    region: float  # what its surroundings say: above 0 for content, below for boilerplate
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
-    @property
+    @cached_property
     def text(self) -> str:
         return WHITE_SPACE.sub(" ", unescape("".join(self.parts))).strip(" ")
 
 
-def _region(name: str, attributes: str, parent: int) -> int:
-    """Region of an element: boilerplate stays so, whatever stands inside it."""
-    names = " ".join(value.strip("\"'") for value in NAMES.findall(attributes))
-    if parent < 0 or name in BOILERPLATE_ELEMENTS or BOILERPLATE_NAMES.search(names):
-        return -1
-    if name == "header":
-        return parent if parent > 0 else -1
-    return 1 if parent > 0 or name in CONTENT_ELEMENTS or CONTENT_NAMES.search(names) else 0
+def _named(name: str, attributes: str) -> float:
+    """What the class, id and role names of an element say."""
+    said = 0.0
+    for kind, value in NAMES.findall(attributes) if name not in WRAPPERS else ():
+        if kind.lower() == "id" and name in TEXT_ELEMENTS:
+            continue
+        for one in value.strip("\"'").lower().split():
+            words = re.split(r"[_-]+", one)
+            ends = {words[0], words[-1]}
+            if LAYOUT_NAMES.isdisjoint(words) and (name not in CONTENT_ELEMENTS or len(words) == 1):
+                if ends & COMMENT_NAMES:
+                    return -SURE
+                if ends & BOILERPLATE_NAMES:
+                    said = -NAMED
+            if said == 0 and ends & CONTENT_NAMES:
+                said = NAMED
+    return said
+
+
+def _region(name: str, attributes: str, parent: float) -> float:
+    """What an element says about the text inside it, given what its parent says."""
+    if parent == -SURE or name in BOILERPLATE_ELEMENTS or (name == "header" and parent <= 0):
+        return -SURE
+    named = _named(name, attributes)
+    if named < 0:
+        return min(named, parent)
+    if name in CONTENT_ELEMENTS:
+        return NAMED
+    if name == "form":
+        return min(parent, -IN_FORM)
+    return NAMED if named > 0 and parent in (0, -IN_FORM) else parent
 
 
 @dataclass(frozen=True)
@@ -95,14 +141,14 @@ class Element:
     name: str
     attributes: str
     number: int
-    region: int
+    region: float
 
 
 class _OpenElements:
     """The elements that are open at one place of a page, outermost first."""
 
     def __init__(self) -> None:
-        self.stack = [Element("", "", 0, 0)]
+        self.stack = [Element("", "", 0, 0.0)]
 
     def start(self, name: str, attributes: str, number: int) -> None:
         parent = self.stack[-1]
@@ -137,11 +183,11 @@ def blocks(html: str) -> list[Block]:
     found: list[Block] = []
     elements = _OpenElements()
     count, links, at = 0, 0, 0
-    block = Block(0, 0)
+    block = Block(0, 0.0)
 
     def close() -> None:
         nonlocal block
-        if block.text:
+        if block.parts and block.text:
             found.append(block)
         block = Block(elements.stack[-1].number, elements.stack[-1].region)
 
@@ -177,8 +223,10 @@ def blocks(html: str) -> list[Block]:
 def costs(block: Block) -> tuple[float, float]:
     """What calling the block boilerplate costs, and what calling it content."""
     text = block.text
-    keep = PROSE + REGION * (block.region > 0)
-    drop = REGION * (block.region < 0) + LINKS * min(1.0, block.linked / len(text))
+    sentences = SENTENCES * min(1.0, len(text) / LONG) if re.search(r"[.!?\u2026\u3002]", text) else 0.0
+    notice = NOTICED if len(text) <= NOTICE_LENGTH and NOTICE.match(text) else 0.0
+    keep = TEXT + sentences + max(0.0, block.region)
+    drop = LINKS * min(1.0, block.linked / len(text)) + notice + max(0.0, -block.region)
     return keep, drop
 
 

@@ -94,6 +94,35 @@ def test_text_after_inline_boilerplate_stays(html, expected):
     assert html_text.main_text(f"<article>{html}</article><footer>Imprint</footer>") == expected
 
 
+STORY = "<h1>Rain</h1><p>It rained.</p><p>It stopped.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="single no-sidebar"><article>{}</article>',
+        '<body class="post comments-open"><article>{}</article>',
+        '<div class="content-sidebar-wrap"><main><article>{}</article></main></div>',
+        '<article class="post has-share-buttons">{}</article>',
+        '<form id="aspnetForm"><div id="main">{}</div></form>',
+        '<div class="sidebar-layout social"><article>{}</article></div>',
+        "{}<p>\u00a9 2024 The Site. All rights reserved.</p><div>We use cookies to improve this site. <button>Accept</button></div>",
+        '<article>{}<section id="comments"><article class="comment"><p>Nice story, thank you very much.</p></article></section></article>',
+        '<article>{}</article><aside><article><p>Another story that you may like.</p></article></aside>',
+        '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>{}<form><label>Your name</label></form>',
+        '<div class="widget"><div class="content">Weather: dry.</div></div><div class="entry">{}</div>',
+    ],
+)
+def test_names_and_wrappers_do_not_hide_the_article(page):
+    assert html_text.main_text(page.format(STORY)) == "Rain It rained. It stopped."
+
+
+def test_link_targets_and_stray_quotes_stay():
+    assert html_text.main_text('<article><h2 id="search">Search</h2><p id="menu">For food.</p></article>') == "Search For food."
+    page = '<p class="a"">One.</p><p class="b">Two.</p><p id=x">Three.</p><p>Four.</p>'
+    assert html_text.main_text(page) == "One. Two. Three. Four."
+
+
 def test_minimum_cut_equals_trying_all_labellings():
     random.seed(2)
     for _ in range(60):
