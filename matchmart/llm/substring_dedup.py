@@ -72,6 +72,21 @@ def _age(ids: np.ndarray, missing: np.ndarray) -> np.ndarray:
     return np.where(missing, np.iinfo(np.int64).max, ids)
 
 
+def _pack_starts(starts: np.ndarray, sizes: np.ndarray) -> bytes:
+    """Rising word numbers per document as steps, byte by byte: high bytes are mostly zero and shrink well."""
+    steps = np.diff(starts, prepend=0)
+    heads = np.cumsum(sizes) - sizes
+    steps[heads] = starts[heads]
+    return steps.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack_starts(packed: bytes, sizes: np.ndarray) -> np.ndarray:
+    steps = np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+    ends = np.cumsum(steps)
+    heads = np.cumsum(sizes) - sizes
+    return (ends - np.repeat(ends[heads] - steps[heads], sizes)).astype(np.uint32)
+
+
 def _rows(part: int | None, documents: list, which: np.ndarray, starts: np.ndarray, paths: np.ndarray) -> tuple:
     """Suffixes in document order, packed into one row."""
     used, sizes = np.unique(which, return_counts=True)
@@ -81,7 +96,7 @@ def _rows(part: int | None, documents: list, which: np.ndarray, starts: np.ndarr
         [documents[i][1] for i in used],
         sizes.astype(np.uint32).tobytes(),
         paths.tobytes(),
-        starts.astype(np.uint32).tobytes(),
+        _pack_starts(starts, sizes),
     )
 
 
@@ -151,7 +166,9 @@ def _compare(table: pa.Table) -> pa.Table:
     def joined(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
-    sizes, starts = joined("sizes", np.uint32), joined("starts", np.uint32)
+    sizes = joined("sizes", np.uint32)
+    rows = zip(table["starts"].to_pylist(), table["sizes"].to_pylist())
+    starts = np.concatenate([_unpack_starts(packed, np.frombuffer(own, np.uint32).astype(np.int64)) for packed, own in rows])
     which = np.repeat(np.arange(len(sizes)), sizes)
     if table["part"][0].as_py() >= 0:
         age = _age(keys, missing)
