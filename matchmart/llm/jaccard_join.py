@@ -42,6 +42,8 @@ GROUPS = 64
 LEAF = 16
 # Classes per block of a neighbourhood.
 BLOCK = 2048
+# Keys that a task gathers before it passes them on.
+KEYS = 1 << 18
 
 
 def shingles(text: bytes, words: int) -> np.ndarray:
@@ -159,16 +161,28 @@ def _neighbourhoods(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """``class`` and ``hood`` of classes that agree in a whole group of n-grams."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[int, np.ndarray]] = []
+
+        def send() -> pa.RecordBatch:
+            classes = np.repeat(np.array([number for number, _ in held], np.int64), [len(own) for _, own in held])
+            values = np.concatenate([np.empty(0, np.int64), *[own for _, own in held]])
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(values), pa.array(classes)], names=["key", "class"])
+
         for batch in batches:
-            seen: dict[int, np.ndarray] = {}  # a class needs its keys once
+            seen: set[int] = set()  # a class needs its keys once
+            size = 0
             for text in utf8(batch.column(0)):
                 found = shingles(text, words)
                 number = class_of(found)
                 if number not in seen:
-                    seen[number] = group_keys(found, percent).view(np.int64)
-            classes = np.repeat(np.array(list(seen), np.int64), [len(own) for own in seen.values()])
-            values = np.concatenate([np.empty(0, np.int64), *seen.values()])
-            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(classes)], names=["key", "class"])
+                    seen.add(number)
+                    held.append((number, group_keys(found, percent).view(np.int64)))
+                    size += len(held[-1][1])
+                if size > KEYS:
+                    yield send()
+                    size = 0
+            yield send()
 
     # Neither column is ever NULL.  Saying so lets both uses of the postings share one shuffle.
     postings = texts.mapInArrow(keys, "key bigint not null, class bigint not null").repartition("key")

@@ -36,8 +36,9 @@ RULES = {
 }
 REACH = 8
 
-# Sources with fewer documents than this use the limits of their language.
-MIN_DOCS = 100
+# Every source counts as if it had this many more documents, spread like those of
+# its language.  A small source thus follows its language, a large one itself.
+SHARED_DOCS = 100
 
 # Buckets are this fraction wide for rates well above BUCKET_FROM.
 BUCKET_WIDTH = 0.02
@@ -76,7 +77,7 @@ def sketches(measured: DataFrame, stats: str, groups: list[str]) -> DataFrame:
 
 
 def limits(sketch: DataFrame, groups: list[str]) -> DataFrame:
-    """Per group the ``docs`` it rests on and the accepted range of each rule."""
+    """Per group the accepted range of each rule, as ``limits``."""
     group = Window.partitionBy(*groups, "rule")
     ranked = (
         sketch.groupBy(*groups, "rule", "bucket")
@@ -95,7 +96,7 @@ def limits(sketch: DataFrame, groups: list[str]) -> DataFrame:
         low, high = quantile(rule, 0.25), quantile(rule, 0.75)
         reach = REACH * F.greatest(high - low, F.lit(least))
         ranges.append(F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(rule))
-    return ranked.groupBy(*groups).agg(F.max("docs").alias("docs"), F.struct(*ranges).alias("limits"))
+    return ranked.groupBy(*groups).agg(F.struct(*ranges).alias("limits"))
 
 
 def judge(measured: DataFrame, stats: str, into: str, language: str = "lang", source: str = "source") -> DataFrame:
@@ -103,16 +104,18 @@ def judge(measured: DataFrame, stats: str, into: str, language: str = "lang", so
 
     ``stats`` names the struct of ``text_stats``.  Texts that fail the base
     rules go.  Any other text goes if one of its rates lies outside the limits
-    of its language and source, or of its language if the source is small.
+    of its language and source.
     NULL is a language and a source like any other.
     """
     keys = measured.select(F.col(language).alias("language"), F.col(source).alias("origin"), F.col(stats).alias("stats"))
     sketch = stored(sketches(keys, "stats", ["language", "origin"]), "rate-sketches")
-    own = limits(sketch, ["language", "origin"]).withColumnRenamed("limits", "own")
-    wide = limits(sketch, ["language"]).select(F.col("language").alias("any_source"), F.col("limits").alias("wide"))
-    chosen = own.join(wide, own.language.eqNullSafe(wide.any_source)).select(
-        "language", "origin", F.when(F.col("docs") >= MIN_DOCS, F.col("own")).otherwise(F.col("wide")).alias("limits")
+    total = F.sum("docs").over(Window.partitionBy("language", "rule"))
+    spread = sketch.groupBy("language", "rule", "bucket").agg(F.sum("docs").alias("docs")).select(
+        F.col("language").alias("any_source"), "rule", "bucket", (SHARED_DOCS * F.col("docs") / total).alias("docs")
     )
+    sources = sketch.select("language", "origin").distinct()
+    shared = sources.join(spread, sources.language.eqNullSafe(spread.any_source)).drop("any_source")
+    chosen = limits(sketch.unionByName(shared), ["language", "origin"])
     found = free_name(measured.columns, "found")
     chosen = chosen.select(F.struct("language", "origin", "limits").alias(found))
     match = measured[language].eqNullSafe(chosen[found].language) & measured[source].eqNullSafe(chosen[found].origin)
@@ -127,7 +130,8 @@ def keep_good(docs: DataFrame, text: str = "text", language: str = "lang", sourc
     """The documents that pass all rules, with the columns of ``docs``."""
     stats = free_name(docs.columns, "stats")
     kept = free_name([*docs.columns, stats], "kept")
-    measured = docs.withColumn(stats, text_stats(F.col(text)))
+    # Stored, so that the sketches, the verdict and the result measure a text once.
+    measured = stored(docs.withColumn(stats, text_stats(F.col(text))), "measured-documents")
     return judge(measured, stats, kept, language, source).where(F.col(kept)).select(*map(_quoted, docs.columns))
 
 

@@ -17,6 +17,7 @@ passage that a third of all documents carry travels once per stretch.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +27,10 @@ from pyspark.sql import functions as F
 
 from matchmart.llm.run_counts import bins, count_runs
 from matchmart.llm.tables import free_name
-from matchmart.llm.words import covered, run_hashes, utf8, word_hashes
+from matchmart.llm.words import SPACES, covered, run_hashes, utf8, word_hashes
 
 WINDOW = 50
+WORD = re.compile(rb"[^ \t-\r]+")
 
 # Lengths of the prefixes that name a part, in words.
 PREFIXES = (1, 2, 4, 8)
@@ -184,6 +186,18 @@ def _compare(table: pa.Table) -> pa.Table:
     )
 
 
+def cut_out(text: bytes, gone: np.ndarray) -> bytes:
+    """``text`` without the words marked in ``gone`` and the white space after them."""
+    starts = [word.start() for word in WORD.finditer(text)] + [len(text)]
+    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
+    kept, at = [], 0
+    for begin, end in zip(edges[::2], edges[1::2]):
+        kept.append(text[at : starts[begin]])
+        at = starts[end]
+    rest = b"".join([*kept, text[at:]])
+    return rest.rstrip(SPACES) if gone[-1] else rest
+
+
 def repeated_starts(rows: DataFrame, window: int) -> DataFrame:
     """Per ``id`` and ``text_hash`` the first words of repeated windows.
 
@@ -198,14 +212,14 @@ def repeated_starts(rows: DataFrame, window: int) -> DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, into: str, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW
+    docs: DataFrame, into: str, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, layout: bool = False
 ) -> DataFrame:
     """``docs`` with struct ``into``: ``text``, ``n_words`` and ``n_removed``.
 
     A word goes if it lies in a run of ``window`` words that also starts earlier:
     in a document of smaller id, or further up in the same one.  All runs are
-    judged on the texts as given.  The words left are joined by one space.  Of
-    rows with the same id the one with the smaller text hash comes first, and
+    judged on the texts as given.  The words left are joined by one space, or keep
+    their white space with ``layout``.  Of rows with the same id the one with the smaller text hash comes first, and
     rows alike in both are one document.  Documents without an id come last.
     NULL counts as an empty text.
     """
@@ -217,10 +231,11 @@ def remove_repeats(
             words = value.split()
             if found:
                 gone = covered(np.frombuffer(b"".join(found), np.uint32).astype(np.int64), window, len(words))
-                kept.append(b" ".join([word for word, drop in zip(words, gone.tolist()) if not drop]))
+                left = cut_out(value, gone) if layout else b" ".join([word for word, drop in zip(words, gone.tolist()) if not drop])
+                kept.append(left)
                 removed.append(int(np.count_nonzero(gone)))
             else:
-                kept.append(b" ".join(words))
+                kept.append(value if layout else b" ".join(words))
                 removed.append(0)
             counts.append(len(words))
         return pa.StructArray.from_arrays(

@@ -110,3 +110,12 @@ def test_empty_tables(corpus, spark):
     assert jaccard_join.one_of_each(none).count() == 0
     assert substring_dedup.remove_repeats(none, "cut").count() == 0
     assert source_mix.mix(none, weights, "mix").count() == 0
+
+
+def test_cut_texts_keep_their_lines(spark):
+    # Made up: a passage that comes again in the middle, at the start and at the end.
+    passage = " ".join(f"p{i}" for i in range(6))
+    texts = [passage, f"One.\n\n{passage}\n\n Two.\tThree\n", f"{passage}\nFour", f"Five\n{passage} \n", "a  b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = substring_dedup.remove_repeats(docs, "cut", window=6, layout=True).orderBy("doc_id").collect()
+    assert [row.cut.text for row in found] == [passage, "One.\n\nTwo.\tThree\n", "Four", "Five", "a  b"]
