@@ -5,11 +5,13 @@ an inner node at a depth of ``window`` words or more is a passage that occurs
 twice or more; all its occurrences but the earliest go.
 
 One tree of the corpus would fit no machine, so it is built in parts.  A suffix
-belongs to the part named by its first words: one word where few suffixes start
-with it, and two, four, eight or all ``window`` where more do, so that no part
-outgrows a task.  The lengths come from a fixed-size table of how often short
-runs occur.  Within a part, suffixes are sorted by the hash of their path of
-``window`` words, which brings the leaves below each such node together.
+belongs to the part named by its anchor: of the shorter runs in its first
+``window`` words the one with the smallest hash.  Equal passages have equal
+anchors, and neighbouring suffixes mostly share theirs, so they travel together.
+Where an anchor is so common that its suffixes would outgrow a task, all
+``window`` words name the part instead.  Within a part, suffixes are sorted by the
+hash of their path of ``window`` words, which brings the leaves below each such
+node together.
 
 Repeats within the same stretch of input are settled before the shuffle, so a
 passage that a third of all documents carry travels once per stretch.
@@ -27,20 +29,21 @@ from pyspark.sql import functions as F
 
 from matchmart.llm.run_counts import bins, count_runs
 from matchmart.llm.tables import free_name
-from matchmart.llm.words import SPACES, covered, run_hashes, utf8, word_hashes
+from matchmart.llm.words import SPACES, WORD_STEP, covered, run_hashes, utf8, word_hashes
 
 WINDOW = 50
 WORD = re.compile(rb"[^ \t-\r]+")
 
-# Lengths of the prefixes that name a part, in words.
-PREFIXES = (1, 2, 4, 8)
-PREFIX_BITS = 14
+# Bits of the table that tells common anchors.
+ANCHOR_BITS = 18
+# Bytes of a path's hash that tell apart suffixes with the same anchor.
+PATH_BYTES = 5
 # Suffixes a part should hold at most.
 PART = 1_000_000
 # Words whose suffixes a task gathers before it sends them on.
 STRETCH = 1_000_000
 
-SUFFIXES = "part bigint, ids array<bigint>, text_hashes array<bigint>, sizes binary, paths binary, starts binary"
+SUFFIXES = "part bigint, ids array<bigint>, text_hashes array<bigint>, sizes binary, anchors binary, paths binary, starts binary"
 REPEATS = "id bigint, text_hash bigint, starts binary"
 
 
@@ -89,7 +92,23 @@ def _unpack_starts(packed: bytes, sizes: np.ndarray) -> np.ndarray:
     return (ends - np.repeat(ends[heads] - steps[heads], sizes)).astype(np.uint32)
 
 
-def _rows(part: int | None, documents: list, which: np.ndarray, starts: np.ndarray, paths: np.ndarray) -> tuple:
+def _pack_paths(anchors: np.ndarray, paths: np.ndarray) -> tuple[bytes, bytes]:
+    """Each anchor once with the number of suffixes in a row that have it, and the lower bytes of all paths."""
+    edges = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])) if len(anchors) else np.empty(0, np.int64)
+    runs = np.diff(np.append(edges, len(anchors))).astype("<u8")
+    lower = paths.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PATH_BYTES]
+    return anchors[edges].astype("<u8").tobytes() + runs.tobytes(), lower.tobytes()
+
+
+def _unpack_paths(anchors: bytes, lower: bytes) -> np.ndarray:
+    """Hashes that are equal for suffixes of equal anchor and equal lower bytes."""
+    values, runs = np.frombuffer(anchors, "<u8").reshape(2, -1)
+    paths = np.zeros((len(lower) // PATH_BYTES, 8), np.uint8)
+    paths[:, :PATH_BYTES] = np.frombuffer(lower, np.uint8).reshape(-1, PATH_BYTES)
+    return np.repeat(values * WORD_STEP, runs.astype(np.int64)) + paths.view("<u8").ravel()
+
+
+def _rows(part: int, documents: list, which: np.ndarray, starts: np.ndarray, anchors: np.ndarray, paths: np.ndarray) -> tuple:
     """Suffixes in document order, packed into one row."""
     used, sizes = np.unique(which, return_counts=True)
     return (
@@ -97,11 +116,16 @@ def _rows(part: int | None, documents: list, which: np.ndarray, starts: np.ndarr
         [documents[i][0] for i in used],
         [documents[i][1] for i in used],
         sizes.astype(np.uint32).tobytes(),
-        paths.tobytes(),
+        *_pack_paths(anchors, paths),
         _pack_starts(starts, sizes),
     )
 
 
+def anchor_length(window: int) -> int:
+    """Words in the run that names the part of a suffix."""
+    return (window + 1) // 2
+
+
 def _suffixes(window: int, counts: np.ndarray, parts: int):
     """Function that turns rows of id, text hash and text into packed suffixes.
 
@@ -110,18 +134,22 @@ def _suffixes(window: int, counts: np.ndarray, parts: int):
     """
     crowded = counts > PART
 
-    def part_of(hashes: np.ndarray, size: int) -> np.ndarray:
-        chosen = run_hashes(hashes, window)
-        for length, full in reversed(list(zip(PREFIXES, crowded))):
-            if length < window:
-                prefix = run_hashes(hashes, length)[:size]
-                chosen = np.where(full[bins(prefix, PREFIX_BITS)], chosen, prefix)
-        return (chosen >> np.uint64(7)) % np.uint64(parts)
+    def anchors_of(hashes: np.ndarray) -> np.ndarray:
+        """The anchor of every suffix, by start."""
+        length = anchor_length(window)
+        runs = run_hashes(hashes, length)
+        if len(runs) <= window - length:
+            return np.empty(0, np.uint64)
+        smallest = np.lib.stride_tricks.sliding_window_view(runs, window - length + 1).min(axis=1)
+        common = crowded[bins(smallest, ANCHOR_BITS)]
+        return np.where(common, run_hashes(hashes, window), smallest) if common.any() else smallest
 
     def pack(documents: list[tuple]) -> Iterator[tuple]:
         paths = np.concatenate([run_hashes(hashes, window) for _, _, hashes in documents])
         sizes = [max(0, len(hashes) - window + 1) for _, _, hashes in documents]
-        part = np.concatenate([part_of(hashes, size) for (_, _, hashes), size in zip(documents, sizes)]).astype(np.int64)
+        anchors = np.concatenate([anchors_of(hashes) for _, _, hashes in documents])
+        # Anchors are small hashes, so they are mixed before they are dealt out.
+        part = ((anchors * WORD_STEP >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
         which = np.repeat(np.arange(len(documents)), sizes)
         starts = np.concatenate([np.arange(size) for size in sizes])
         missing = np.array([key is None for key, _, _ in documents])
@@ -133,12 +161,12 @@ def _suffixes(window: int, counts: np.ndarray, parts: int):
         edges = np.flatnonzero(np.diff(part[order], prepend=np.iinfo(np.int64).min))
         for chosen in np.split(order, edges[1:]) if len(order) else []:
             number = int(part[chosen[0]])
-            own = paths[chosen] if number >= 0 else np.empty(0, np.uint64)
-            yield _rows(number, documents, which[chosen], starts[chosen], own)
+            own = chosen if number >= 0 else chosen[:0]
+            yield _rows(number, documents, which[chosen], starts[chosen], anchors[own], paths[own])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["part", "ids", "text_hashes", "sizes", "paths", "starts"]
-        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
+        names = ["part", "ids", "text_hashes", "sizes", "anchors", "paths", "starts"]
+        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 4]
 
         def send(documents: list[tuple]) -> pa.RecordBatch:
             columns = list(zip(*pack(documents))) or [()] * len(names)
@@ -174,7 +202,9 @@ def _compare(table: pa.Table) -> pa.Table:
     which = np.repeat(np.arange(len(sizes)), sizes)
     if table["part"][0].as_py() >= 0:
         age = _age(keys, missing)
-        repeated = _repeats(joined("paths", np.uint64), age[which], text_hash[which], starts)
+        packed = zip(table["anchors"].to_pylist(), table["paths"].to_pylist())
+        paths = np.concatenate([_unpack_paths(*row) for row in packed])
+        repeated = _repeats(paths, age[which], text_hash[which], starts)
         which, starts = which[repeated], starts[repeated]
     used, edges = np.unique(which, return_index=True)
     return pa.table(
@@ -204,8 +234,8 @@ def repeated_starts(rows: DataFrame, window: int) -> DataFrame:
     ``rows`` has the columns ``id``, ``text_hash`` and ``text``.  ``starts`` is an
     array of packed 32-bit word numbers.
     """
-    counts = count_runs(rows.select("text"), PREFIXES, PREFIX_BITS)
-    parts = 2 + int(counts[0].sum()) // PART
+    (counts,) = count_runs(rows.select("text"), (anchor_length(window),), ANCHOR_BITS)
+    parts = 2 + int(counts.sum()) // PART
     suffixes = rows.mapInArrow(_suffixes(window, counts, parts), SUFFIXES)
     repeats = suffixes.groupBy("part").applyInArrow(_compare, REPEATS)
     return repeats.groupBy("id", "text_hash").agg(F.collect_list("starts").alias("starts"))
