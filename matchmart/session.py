@@ -1,6 +1,6 @@
 """Session settings the jobs rely on, and the shared scratch folder.
 
-The jobs need three settings whatever session they are handed:
+The jobs need these settings whatever session they are handed:
 
 * ANSI mode, so a malformed count such as ``'3.0'`` fails the cast instead of
   silently turning into NULL;
@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Whole documents travel to Python workers, so a batch holds few of them.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
