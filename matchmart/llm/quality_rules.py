@@ -117,7 +117,9 @@ def judge(measured: DataFrame, stats: str, into: str, language: str = "lang", so
     shared = sources.join(spread, sources.language.eqNullSafe(spread.any_source)).drop("any_source")
     chosen = limits(sketch.unionByName(shared), ["language", "origin"])
     found = free_name(measured.columns, "found")
-    chosen = chosen.select(F.struct("language", "origin", "limits").alias(found))
+    # One row per language and source.  Once stored, its size is known before the join is
+    # planned, so the documents stay where they are unless it outgrows a broadcast.
+    chosen = stored(chosen.select(F.struct("language", "origin", "limits").alias(found)), "rate-limits")
     match = measured[language].eqNullSafe(chosen[found].language) & measured[source].eqNullSafe(chosen[found].origin)
     inside = ~base_failed(F.col(stats))
     for rule in RULES:
