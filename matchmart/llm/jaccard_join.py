@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.llm.components import components
@@ -184,10 +184,9 @@ def _neighbourhoods(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     size = 0
             yield send()
 
-    # Neither column is ever NULL.  Saying so lets both uses of the postings share one shuffle.
-    postings = texts.mapInArrow(keys, "key bigint not null, class bigint not null").repartition("key")
-    first = postings.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last"))
-    pairs = postings.join(first.where("first < last"), "key").where("class > first").select("class", "first")
+    # A window sorts the postings once; joining them with each key's first class reads and sorts them twice.
+    first = F.min("class").over(Window.partitionBy("key")).alias("first")
+    pairs = texts.mapInArrow(keys, "key bigint, class bigint").select("class", first).where("class > first")
     return components(pairs.distinct()).toDF("class", "hood")
 
 

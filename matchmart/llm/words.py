@@ -15,8 +15,10 @@ import pyarrow as pa
 SPACES = b" \t\n\v\f\r"
 SPACE = re.compile(rb"[ \t-\r]")
 IS_SPACE = np.isin(np.arange(256), list(SPACES))
-# Texts are hashed in pieces of about this many bytes, cut between words.
+# Long texts are worked on in pieces of about this many bytes, cut between words.
 PIECE = 1 << 20
+# Hashing takes some 40 bytes of memory for each byte, so its pieces are smaller.
+HASHED_PIECE = 1 << 17
 
 # Random 64-bit values per byte, and the odd multipliers of the polynomials
 # over the bytes of a word and over the words of a run (modulo 2**64).
@@ -30,10 +32,10 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
-def pieces(text: bytes) -> Iterator[bytes]:
-    """The text in parts of about ``PIECE`` bytes, cut between words."""
+def pieces(text: bytes, size: int = PIECE) -> Iterator[bytes]:
+    """The text in parts of about ``size`` bytes, cut between words."""
     start = 0
-    while len(text) - start > PIECE and (gap := SPACE.search(text, start + PIECE)):
+    while len(text) - start > size and (gap := SPACE.search(text, start + size)):
         yield text[start : gap.start()]
         start = gap.start()
     yield text[start:]
@@ -60,7 +62,7 @@ def _hash_piece(text: bytes) -> np.ndarray:
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash per word of a UTF-8 text, the same in every process."""
-    return np.concatenate([_hash_piece(piece) for piece in pieces(text)])
+    return np.concatenate([_hash_piece(piece) for piece in pieces(text, HASHED_PIECE)])
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
