@@ -40,8 +40,9 @@ PERCENT = 80
 GROUPS = 64
 # Points per box of the R-tree.
 LEAF = 16
-# Classes per block of a neighbourhood.
-BLOCK = 2048
+# Classes per block of a neighbourhood.  Every text goes to as many tasks as its
+# neighbourhood has blocks; a task holds the sets of two.
+BLOCK = 8192
 # Keys that a task gathers before it passes them on.
 KEYS = 1 << 18
 
@@ -190,15 +191,29 @@ def _neighbourhoods(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return components(pairs.distinct()).toDF("class", "hood")
 
 
-def _compare(members: DataFrame, words: int, percent: int, every: bool = False) -> DataFrame:
-    """Links between the classes of every neighbourhood, some of them repeated."""
+def _placed(classes: DataFrame, percent: int) -> DataFrame:
+    """``classes`` with the comparisons each takes part in, as the array ``places``.
+
+    Numbers alone are grouped and joined here, so that texts move once, when
+    they are compared.  A neighbourhood of up to ``BLOCK`` classes is one place.
+    A larger one is split by size, then into blocks.
+    """
     # Similar sets are in the same size class or in neighbouring ones.
     label = F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 1e-9)
-    sized = members.withColumn("label", F.explode(F.array(label, label + 1)))
+    labels = F.when(F.col("members") <= BLOCK, F.array(F.lit(-1).cast("bigint"))).otherwise(F.array(label, label + 1))
+    hoods = classes.groupBy("hood").agg(F.count("*").alias("members"))
+    sized = classes.join(hoods, "hood").withColumn("label", F.explode(labels))
     blocks = sized.groupBy("hood", "label").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.hash("class"), F.col("blocks")).alias("own")
+    place = F.struct("hood", "label", own, "blocks")
+    return sized.join(blocks, ["hood", "label"]).groupBy("class", "id", "text_hash").agg(F.collect_list(place).alias("places"))
+
+
+def _compare(members: DataFrame, words: int, percent: int, every: bool = False) -> DataFrame:
+    """Links between the classes of every neighbourhood, some of them repeated."""
     dealt = (
-        sized.join(blocks, ["hood", "label"])
-        .withColumn("own", F.pmod(F.hash("class"), F.col("blocks")))
+        members.select("class", "text", F.explode("places").alias("place"))
+        .select("class", "text", "place.*")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("own", "other"))
         .withColumn("high", F.greatest("own", "other"))
@@ -209,7 +224,7 @@ def _compare(members: DataFrame, words: int, percent: int, every: bool = False)
 
     def compare(table: pa.Table) -> pa.Table:
         numbers = table["class"].to_pylist()
-        sets = [shingles(text, words) for text in utf8(table["text"].combine_chunks())]
+        sets = [shingles(text, words) for texts in table["text"].chunks for text in utf8(texts)]
         pairs = links(sets, percent, every)
         return pa.table(
             {"a": pa.array([numbers[a] for a, _ in pairs], pa.int64()), "b": pa.array([numbers[b] for _, b in pairs], pa.int64())}
@@ -229,10 +244,10 @@ def _classes(
         F.min(F.struct("id", "text_hash")).alias("row"), F.min("id").alias("id"), F.min("n").alias("n")
     )
     hoods = _neighbourhoods(rows.select("text"), words, percent)
-    one_each = classes.select("class", "n", "row").join(hoods, "class").select("class", "n", "hood", "row.*")
+    one_each = _placed(classes.select("class", "n", "row.*").join(hoods, "class"), percent)
     texts = rows.withColumn("text_hash", F.xxhash64("text"))
     chosen = texts["id"].eqNullSafe(one_each["id"]) & (texts["text_hash"] == one_each["text_hash"])
-    members = texts.join(one_each, chosen).select("class", "n", "hood", "text")
+    members = texts.join(one_each, chosen).select("class", "places", "text")
     return described, classes, members
 
 
