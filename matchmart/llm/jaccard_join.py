@@ -11,10 +11,10 @@ join finds every link between different sets without comparing all pairs:
    few together.
 3. Inside a neighbourhood each set becomes a point: its n-grams are hashed into
    groups and counted per group.  The sum of the smaller count per group bounds
-   the overlap of two sets from above.  An R-tree of the points leaves out whole
-   boxes by this bound, then single points; what survives is compared exactly.
-   Where only groups are asked for, sets already joined through others are not
-   compared again.
+   the overlap of two sets from above.  Of the sets that agree with a given one
+   in a whole group, an R-tree of the points leaves out whole boxes by this
+   bound, then single points; what survives is compared exactly.  Where only
+   groups are asked for, sets already joined through others are not compared again.
 
 A neighbourhood larger than ``BLOCK`` classes is dealt to several tasks, block
 by block.
@@ -43,6 +43,8 @@ LEAF = 16
 # Classes per block of a neighbourhood.  Every text goes to as many tasks as its
 # neighbourhood has blocks; a task holds the sets of two.
 BLOCK = 8192
+# Sets compared before groups of n-grams that can bring no new link are forgotten.
+TIDY = 256
 # Keys that a task gathers before it passes them on.
 KEYS = 1 << 18
 
@@ -109,6 +111,47 @@ def boxes(points: np.ndarray) -> list[np.ndarray]:
     return leaves
 
 
+class Postings:
+    """The sets of a neighbourhood by the groups of n-grams they have in common.
+
+    Similar sets agree in a whole group.  Most sets of a large neighbourhood do
+    not: they are in it through others.
+    """
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        keys = [group_keys(found, percent) for found in sets]
+        member = np.repeat(np.arange(len(sets), dtype=np.int32), [len(own) for own in keys])
+        values = np.concatenate(keys)
+        del keys  # as large as the sets themselves
+        order = np.argsort(values, kind="stable")
+        values = values[order]
+        edges = np.flatnonzero(values[1:] != values[:-1]) + 1
+        sizes = np.diff(np.concatenate([[0], edges, [len(values)]]))
+        self.count, self.member, self.sizes = len(sets), member[order], sizes[sizes > 0]
+        self.keep_apart(np.arange(len(sets)))
+
+    def keep_apart(self, joined: np.ndarray) -> None:
+        """Forgets the groups whose sets all have the same number in ``joined``."""
+        starts = np.cumsum(self.sizes) - self.sizes
+        numbers = joined[self.member]
+        apart = np.minimum.reduceat(numbers, starts) != np.maximum.reduceat(numbers, starts) if len(starts) else starts > 0
+        self.member = self.member[np.repeat(apart, self.sizes)]
+        self.sizes = self.sizes[apart]
+        self.ends = np.cumsum(self.sizes)
+        by_set = np.argsort(self.member, kind="stable")
+        self.groups = np.repeat(np.arange(len(self.sizes)), self.sizes)[by_set]
+        self.first = np.searchsorted(self.member[by_set], np.arange(self.count + 1))
+
+    def sharing(self, one: int) -> np.ndarray:
+        """The sets that have a group in common with set ``one``."""
+        groups = self.groups[self.first[one] : self.first[one + 1]]
+        sizes = self.sizes[groups]
+        at = np.repeat(self.ends[groups] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        shared = np.zeros(self.count, bool)
+        shared[self.member[at]] = True
+        return np.flatnonzero(shared)
+
+
 def links(sets: list[np.ndarray], percent: int, every: bool = False) -> list[tuple[int, int]]:
     """Pairs of similar sets: ``every`` one, or enough to connect all that are linked."""
     if len(sets) < 2:
@@ -122,16 +165,23 @@ def links(sets: list[np.ndarray], percent: int, every: bool = False) -> list[tup
     smallest = np.array([sizes[leaf].min() for leaf in leaves])
     largest = np.array([sizes[leaf].max() for leaf in leaves])
     share = percent / (100 + percent) - 1e-9  # of both sizes together that the overlap must reach
+    box = np.empty(len(sets), np.int64)
+    for number, leaf in enumerate(leaves):
+        box[leaf] = number
     joined = np.arange(len(sets))
+    postings = Postings(sets, percent) if len(leaves) > 1 else None
     found = []
     for one, size in enumerate(sizes.tolist()):
-        near_size = np.flatnonzero((100 * smallest * percent <= 10000 * size) & (100 * largest >= percent * size))
-        bound = np.minimum(corners[near_size], points[one]).sum(axis=1)
-        reached = near_size[bound >= share * (smallest[near_size] + size)]
-        if not len(reached):
-            continue
-        near = np.concatenate([leaves[leaf] for leaf in reached])
+        if postings and not every and one % TIDY == TIDY - 1:
+            postings.keep_apart(joined)
+        near = postings.sharing(one) if postings else np.arange(len(sets))
         near = near[(near > one) & (joined[near] != joined[one])]
+        if not len(near):
+            continue
+        used = np.unique(box[near])
+        used = used[(100 * smallest[used] * percent <= 10000 * size) & (100 * largest[used] >= percent * size)]
+        bound = np.minimum(corners[used], points[one]).sum(axis=1)
+        near = near[np.isin(box[near], used[bound >= share * (smallest[used] + size)])]
         bound = np.minimum(points[near], points[one]).sum(axis=1)
         for other in near[bound >= share * (sizes[near] + size)].tolist():
             if joined[other] == joined[one]:
