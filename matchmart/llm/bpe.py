@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from functools import cache
 from itertools import chain
 
@@ -33,11 +34,11 @@ from pyspark.sql import functions as F
 from matchmart.llm.words import utf8
 
 # Encoded words a task remembers before the older half goes.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 # Steps and pairs of tokens it remembers before it starts afresh.
-WORKED_OUT = 1 << 20
+WORKED_OUT = 1 << 18
 # Bytes of text whose distinct words are encoded together.
-SLICE = 2 << 20
+SLICE = 1 << 19
 NEVER = 1 << 60
 
 
@@ -109,8 +110,9 @@ class Encoder:
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else regex.compile(r"(?!)")
         self.letters = _byte_letters() | {ord(gap): gap for gap in " \n"}
         self.apart = Apart(self.ranks)
-        self.known: dict[bytes, list[int]] = {}
-        self.older: dict[bytes, list[int]] = {}
+        # Token ids as packed 32-bit numbers, which take less memory than lists.
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.names = pa.array([self.tokens.get(number, "") for number in range(max(self.tokens) + 1)], pa.string())
 
     def _step(self, text: str) -> tuple[str, list[str]]:
@@ -190,12 +192,12 @@ class Encoder:
         ids = self.encode_words({word for words in split for word in words if word})
         ids[""] = []
         for chunk, words in zip(new, split):
-            self.known[chunk.encode()] = ids[words[0]] if len(words) == 1 else [i for word in words for i in ids[word]]
+            self.known[chunk.encode()] = array("i", ids[words[0]] if len(words) == 1 else [i for word in words for i in ids[word]]).tobytes()
         for token, number in self.special.items():
-            self.known[token.encode()] = [number]
+            self.known[token.encode()] = array("i", [number]).tobytes()
         for chunk in special:
             parts = self.marks.split(chunk)
-            self.known[chunk.encode()] = [i for part in parts for i in self.known[part.encode()]]
+            self.known[chunk.encode()] = b"".join(self.known[part.encode()] for part in parts)
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """Token ids of UTF-8 texts."""
@@ -209,9 +211,8 @@ class Encoder:
                 at += 1
             self._learn(set(chain.from_iterable(chunks)))
             for text in chunks:
-                ids = list(chain.from_iterable(map(self.known.__getitem__, text)))
-                flat.append(np.array(ids, np.int32))
-                counts.append(len(ids))
+                flat.append(np.frombuffer(b"".join(map(self.known.__getitem__, text)), np.int32))
+                counts.append(len(flat[-1]))
         return pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(np.concatenate(flat)))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

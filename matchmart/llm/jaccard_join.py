@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.llm.components import components
-from matchmart.llm.tables import free_name, stored
+from matchmart.llm.tables import free_name, may_match, stored
 from matchmart.llm.words import run_hashes, utf8, word_hashes
 
 WORDS = 5
@@ -294,8 +294,9 @@ def _classes(
         F.min(F.struct("id", "text_hash")).alias("row"), F.min("id").alias("id"), F.min("n").alias("n")
     )
     hoods = _neighbourhoods(rows.select("text"), words, percent)
-    one_each = _placed(classes.select("class", "n", "row.*").join(hoods, "class"), percent)
-    texts = rows.withColumn("text_hash", F.xxhash64("text"))
+    one_each = stored(_placed(classes.select("class", "n", "row.*").join(hoods, "class"), percent), "comparisons")
+    # Most texts have no like and need not move.
+    texts = may_match(rows.withColumn("text_hash", F.xxhash64("text")), one_each, ["id", "text_hash"], "compared").where("compared")
     chosen = texts["id"].eqNullSafe(one_each["id"]) & (texts["text_hash"] == one_each["text_hash"])
     members = texts.join(one_each, chosen).select("class", "places", "text")
     return described, classes, members
@@ -364,11 +365,21 @@ def one_of_each(
     of smallest text hash.  Texts without words are in no group and stay.  Rows
     alike in id and text stay once.
     """
-    found = near_duplicates(docs, doc_id, text, words, percent)
-    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "text_hash")).alias("first")
-    leaders = found.where("group is not null").groupBy("group").agg(first).select("first.id", "first.text_hash")
-    kept = leaders.unionByName(found.where("group is null").select("id", "text_hash").distinct())
-    text_hash = free_name(docs.columns, "text_hash")
-    hashed = docs.withColumn(text_hash, F.xxhash64(text))
-    match = hashed[doc_id].eqNullSafe(kept["id"]) & (hashed[text_hash] == kept["text_hash"])
-    return hashed.join(kept, match, "left_semi").dropDuplicates([doc_id, text_hash]).drop(text_hash)
+    found = near_duplicates(docs, doc_id, text, words, percent).select(F.struct("id", "text_hash").alias("key"), "group")
+    found = stored(found, "near-duplicates")
+    first = F.min(F.struct(F.col("key.id").isNull().alias("last"), "key")).alias("first")
+    leaders = found.where("group is not null").groupBy("group").agg(first).select("first.key")
+    kept = leaders.unionByName(found.where("group is null").select("key").distinct())
+    # Only texts that go, or that come more than once, have to be looked at again.
+    rows = found.groupBy("key").agg(F.count("*").alias("rows")).join(kept.withColumn("stays", F.lit(True)), "key", "left")
+    unsure = rows.where("stays is null or rows > 1")
+    key = free_name(docs.columns, "key")
+    flag = free_name([*docs.columns, key], "unsure")
+    own = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"))
+    # Of the very same type, or the join would deal rows out by a cast of the key.
+    keyed = docs.withColumn(key, own.cast(found.schema["key"].dataType))
+    told = may_match(keyed, unsure.select(F.col("key").alias(key)), [key], flag)
+    # The join and the removal of repeated rows deal rows out by the same column, so texts move once.
+    # No key is kept twice; a semi-join would be moved ahead of the flag and take every text along.
+    once = told.where(flag).join(kept.select(F.col("key").alias(key)), key).dropDuplicates([key])
+    return told.where(~F.col(flag)).unionByName(once).drop(key, flag)

@@ -11,6 +11,8 @@ from matchmart.session import scratch_dir
 
 # ASCII white space ends a word; everything else belongs to one.
 WORD = r"[^\x20\x09-\x0D]+"
+# Marks that ``may_match`` spreads keys over, one bit each.
+MARKS = 1 << 26
 
 
 def free_name(taken: Iterable[str], name: str) -> str:
@@ -43,3 +45,21 @@ def same(left: DataFrame, right: DataFrame, names: Iterable[str]) -> Column:
     for name in names:
         condition = condition & left[name].eqNullSafe(right[name])
     return condition
+
+
+def may_match(rows: DataFrame, wanted: DataFrame, keys: list[str], flag: str) -> DataFrame:
+    """``rows`` with the column ``flag``, false only where ``wanted`` has no row of the same ``keys``.
+
+    A join moves both of its sides, also the rows that match nothing.  This tells
+    most of those apart where they are, so that long texts stay in place.  The marks
+    that travel take 8 MB at most; the more keys are wanted, the more rows are
+    flagged for nothing, so a join has to follow.
+    """
+    number, part, marks = (free_name([*rows.columns, flag], name) for name in ("number", "part", "marks"))
+    hashed = (F.pmod(F.xxhash64(*keys), F.lit(MARKS)) + 1).alias(number)
+    place = F.bitmap_bit_position(number)
+    marked = wanted.select(hashed).groupBy(F.bitmap_bucket_number(number).alias(part)).agg(F.bitmap_construct_agg(place).alias(marks))
+    byte = F.conv(F.hex(F.substring(marks, (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    told = rows.select("*", hashed).withColumn(part, F.bitmap_bucket_number(number)).join(F.broadcast(marked), part, "left")
+    found = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return told.withColumn(flag, found).select(*rows.columns, flag)
