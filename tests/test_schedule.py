@@ -62,6 +62,17 @@ def test_runs_land_test_stop_and_repeat(spark, scratch):
     assert warehouse.raw_matches().read(spark).count() == 4
 
 
+def test_runs_without_deliveries_are_logged_together(spark, scratch, monkeypatch):
+    lines = result_lines(spark, [_match("01/08/2025", _at(2025, 8, 4, 6)), _match("09/08/2025", _at(2025, 9, 20, 6))])
+    done, run_once = [], schedule.run_once
+    monkeypatch.setattr(schedule, "run_once", lambda *args: (done.append(args[-1]), run_once(*args)))
+    log = schedule.catch_up(spark, lines, refresh.Warehouse(scratch("warehouse"))).orderBy("run_at").collect()
+    assert len(done) == 2 and len(log) == 15
+    assert [row.inserted for row in log] == [1, *[0] * 13, 1]
+    assert [row.freshness for row in log] == ["pass", "pass", "warn", *["error"] * 11, "pass"]
+    assert [row.published_matches for row in log] == [*[1] * 14, 2]
+
+
 def test_a_stopped_run_goes_on(spark, scratch, monkeypatch):
     lines = result_lines(spark, [_match("01/08/2025", _at(2025, 8, 4, 6)), _match(None, _at(2025, 8, 4, 6))])
     warehouse = refresh.Warehouse(scratch("warehouse"))
