@@ -183,6 +183,8 @@ def _suffixes(window: int, counts: np.ndarray, parts: int):
                     documents, size = [], 0
         if documents:
             yield send(documents)
+        # Workers outlive their task, and what they keep adds to the next one's memory.
+        pa.default_memory_pool().release_unused()
 
     return gather
 
@@ -273,6 +275,8 @@ def remove_repeats(
             names=["text", "n_words", "n_removed"],
         )
 
+    # A filter on the result would otherwise cut every text twice, in two workers at once.
+    cut_once = cut.asNondeterministic()
     text_hash = free_name(docs.columns, "text_hash")
     repeats = free_name([*docs.columns, text_hash], "repeats")
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
@@ -281,6 +285,6 @@ def remove_repeats(
     match = hashed[doc_id].eqNullSafe(found[repeats].id) & (hashed[text_hash] == found[repeats].text_hash)
     return (
         hashed.join(found, match, "left")
-        .withColumn(into, cut(F.col(text), F.col(repeats).starts))
+        .withColumn(into, cut_once(F.col(text), F.col(repeats).starts))
         .drop(text_hash, repeats)
     )

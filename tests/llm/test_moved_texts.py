@@ -1,10 +1,10 @@
-"""Near duplicates: long texts stay where they are unless they have a like."""
+"""Long texts stay where they are unless they have a like, and are worked on once."""
 
 import re
 
 from pyspark.sql import functions as F
 
-from matchmart.llm import jaccard_join
+from matchmart.llm import jaccard_join, substring_dedup
 from matchmart.llm.tables import may_match
 
 
@@ -36,3 +36,10 @@ def test_texts_move_once_at_most(spark, capsys):
     # A removal of repeated rows that moves them calls the text a first value.
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[.*\b(?:text|first)#", capsys.readouterr().out)
     assert len(moved) == 1
+
+
+def test_a_filter_on_the_result_cuts_texts_once(spark):
+    docs = spark.range(3).select(F.col("id").alias("doc_id"), F.lit("one two three").alias("text"))
+    left = substring_dedup.remove_repeats(docs, "cut", window=2).where("cut.n_removed < cut.n_words")
+    assert [tuple(row) for row in left.select("doc_id", "cut.text").collect()] == [(0, "one two three")]
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
