@@ -40,7 +40,7 @@ def land_feed(
     new = document_landing.land_match_documents(newest, docs_table.read(spark))
     docs_table.append(new.withColumn("ingested_at", at))
 
-    pending = unseen(docs_table.read(spark).select("match_id"), events_table.read(spark), ["match_id"])
+    pending = waiting_matches(docs_table.read(spark), events_table.read(spark))
     files = events.where(F.col("delivered_at") < at).join(pending, "match_id", "left_semi")
     last = files.groupBy("match_id").agg(F.max("delivered_at").alias("delivered_at"))
     chosen = files.join(last, ["match_id", "delivered_at"], "left_semi").repartition("match_id")
@@ -49,6 +49,15 @@ def land_feed(
     return docs_table.read(spark), events_table.read(spark)
 
 
+def waiting_matches(documents: DataFrame, events: DataFrame) -> DataFrame:
+    """``match_id`` of the landed documents without a landed event.
+
+    Events are cut to one row per match before they move.  The repeated ids of all
+    events would shrink so well on the way that a task or two had to sort them all.
+    """
+    return unseen(documents.select("match_id"), events.select("match_id").distinct(), ["match_id"])
+
+
 def catch_up(spark: SparkSession, documents: DataFrame, events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """One run at the end of every calendar year with a delivery; returns what each one did.
 

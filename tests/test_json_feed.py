@@ -56,6 +56,17 @@ def test_files_of_loaded_matches_are_not_parsed(spark, scratch):
         json_feed.land_feed(spark, docs, nameless, warehouse, _at(2022, 12))
 
 
+def test_events_move_as_one_row_per_match(spark):
+    # One task deals out 10,000 events of two matches.
+    events = spark.range(0, 10000, 1, 1).selectExpr("id % 2 as match_id")
+    documents = spark.range(5).withColumnRenamed("id", "match_id")
+    waiting = json_feed.waiting_matches(documents, events)
+    assert sorted(row.match_id for row in waiting.collect()) == [2, 3, 4]
+    plan = waiting._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    anti = next(i for i, line in enumerate(plan) if "LeftAnti" in line)
+    assert any("Aggregate [match_id" in line for line in plan[anti:])
+
+
 def test_job_equals_sql(spark, sf001):
     found = jobs.json_feed_refresh(spark, sf001).collect()
     ok, why = rows_equal(found, duck(sf001).execute(json_feed.JSON_FEED_REFRESH_SQL).fetchall())
